@@ -153,3 +153,114 @@ def duplicate_holder_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_email_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each email held by two or more holder rows, with its row count."""
     return checks.duplicate_keys(source(spark, data_dir).read("account_holders"), "email")
+
+
+# ------------------------------------------------------------------ reference SQL
+# Independent formulations in plain SQL (DuckDB dialect, tables as views of the same
+# names), used by the tests to check the jobs above.
+
+NULL_CHECK_BRANCH_NAME_SQL = """
+SELECT 'branches' AS table_name, 'branch_name' AS column_name,
+       count(*) AS total_count,
+       count(*) FILTER (WHERE branch_name IS NULL) AS error_count,
+       CASE WHEN count(*) = 0 THEN 0.0
+            ELSE (count(*) FILTER (WHERE branch_name IS NULL))::DOUBLE / count(*) END AS error_ratio
+FROM branches
+"""
+
+NULL_ROWS_BRANCH_NAME_SQL = "SELECT * FROM branches WHERE branch_name IS NULL"
+
+NULL_FILL_BRANCH_NAME_SQL = """
+SELECT branch_id,
+       coalesce(branch_name, (SELECT coalesce(default_value, 'default') FROM dq_rules WHERE rule_key = 102)) AS branch_name,
+       region_code, opened_on, manager_employee_id
+FROM branches
+"""
+
+NULL_FILL_ACCOUNT_BALANCE_SQL = """
+SELECT account_id, customer_id, branch_id, account_type, currency, opened_at,
+       coalesce(balance, (SELECT CAST(default_value AS DOUBLE) FROM dq_rules WHERE rule_key = 503)) AS balance,
+       status
+FROM accounts
+"""
+
+NULL_CHECK_AND_REPAIR_BRANCH_NAME_SQL = """
+WITH c AS (
+  SELECT count(*) AS total_count, count(*) FILTER (WHERE branch_name IS NULL) AS errors
+  FROM branches),
+r AS (SELECT CAST(threshold AS DECIMAL(12,9)) AS t FROM dq_rules WHERE rule_key = 102)
+SELECT total_count, errors AS errors_before, CAST(0 AS BIGINT) AS errors_after, errors AS filled_count,
+       CASE WHEN total_count = 0 THEN 0.0 ELSE errors::DOUBLE / total_count END AS error_ratio,
+       CASE WHEN CAST(errors AS DECIMAL(38,9)) = t * total_count THEN 'Pass'
+            WHEN errors > 0 AND CAST(errors AS DECIMAL(38,9)) < t * total_count THEN 'Partially Pass'
+            ELSE 'Fail' END AS verdict
+FROM c, r
+"""
+
+ALLOWED_VALUES_CHECK_LOAN_TYPE_SQL = """
+SELECT 'loans' AS table_name, 'loan_type' AS column_name, count(*) AS total_count,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM loan_type_values v WHERE v.AttributeValue = l.loan_type)) AS error_count,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE (count(*) FILTER (WHERE NOT EXISTS (
+            SELECT 1 FROM loan_type_values v WHERE v.AttributeValue = l.loan_type)))::DOUBLE / count(*) END AS error_ratio
+FROM loans l
+"""
+
+DISALLOWED_LOAN_ROWS_SQL = """
+SELECT * FROM loans l
+WHERE NOT EXISTS (SELECT 1 FROM loan_type_values v WHERE v.AttributeValue = l.loan_type)
+"""
+
+DISALLOWED_VALUE_COUNTS_SQL = """
+SELECT loan_type, count(*) AS rows FROM loans l
+WHERE NOT EXISTS (SELECT 1 FROM loan_type_values v WHERE v.AttributeValue = l.loan_type)
+GROUP BY loan_type
+"""
+
+REFERENTIAL_INTEGRITY_TXN_ACCOUNT_SQL = """
+SELECT 'account_txns' AS table_name, 'account_id' AS column_name, count(*) AS total_count,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM accounts a WHERE a.account_id = t.account_id)) AS error_count,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE (count(*) FILTER (WHERE NOT EXISTS (
+            SELECT 1 FROM accounts a WHERE a.account_id = t.account_id)))::DOUBLE / count(*) END AS error_ratio
+FROM account_txns t
+"""
+
+ORPHAN_TXN_ROWS_SQL = """
+SELECT * FROM account_txns t
+WHERE NOT EXISTS (SELECT 1 FROM accounts a WHERE a.account_id = t.account_id)
+"""
+
+ORPHAN_KEY_COUNTS_SQL = """
+SELECT account_id, count(*) AS rows, min(txn_ts) AS first_txn_ts, max(txn_ts) AS last_txn_ts
+FROM account_txns t
+WHERE account_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM accounts a WHERE a.account_id = t.account_id)
+GROUP BY account_id
+"""
+
+DUPLICATE_CHECK_HOLDER_EMAIL_SQL = """
+WITH d AS (SELECT email FROM account_holders WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1)
+SELECT 'account_holders' AS table_name, 'email' AS column_name, count(*) AS total_count,
+       count(*) FILTER (WHERE email IN (SELECT email FROM d)) AS error_count,
+       CASE WHEN count(*) = 0 THEN 0.0
+            ELSE (count(*) FILTER (WHERE email IN (SELECT email FROM d)))::DOUBLE / count(*) END AS error_ratio
+FROM account_holders
+"""
+
+DUPLICATE_CHECK_NORMALIZED_EMAIL_SQL = """
+WITH h AS (SELECT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS k FROM account_holders),
+d AS (SELECT k FROM h WHERE k IS NOT NULL GROUP BY k HAVING count(*) > 1)
+SELECT 'account_holders' AS table_name, 'email' AS column_name, count(*) AS total_count,
+       count(*) FILTER (WHERE k IN (SELECT k FROM d)) AS error_count,
+       CASE WHEN count(*) = 0 THEN 0.0
+            ELSE (count(*) FILTER (WHERE k IN (SELECT k FROM d)))::DOUBLE / count(*) END AS error_ratio
+FROM h
+"""
+
+DUPLICATE_HOLDER_ROWS_SQL = """
+SELECT * FROM account_holders
+WHERE email IN (SELECT email FROM account_holders WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1)
+"""
+
+DUPLICATE_EMAIL_KEYS_SQL = """
+SELECT email, count(*) AS rows FROM account_holders WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1
+"""

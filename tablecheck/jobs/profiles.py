@@ -133,3 +133,93 @@ def cascading_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows removed directly and by cascade until every kept row references kept rows."""
     src = source(spark, data_dir)
     return cascade(spark, {t: src.read(t) for t in CHECKED_TABLES}, CASCADE_LINKS, always_kept={"branches"})
+
+
+# ------------------------------------------------------------------ reference SQL
+# Independent formulations in plain SQL (DuckDB dialect), used by the tests.
+
+KEY_UNIQUENESS_ALL_TABLES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{k}' AS column_name, count(*) AS total_count,
+       count(*) FILTER (WHERE {k} IN (SELECT {k} FROM {t} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1)) AS error_count,
+       (SELECT count(*) FROM (SELECT {k} FROM {t} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1)) AS duplicate_keys,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE (count(*) FILTER (WHERE {k} IN (
+            SELECT {k} FROM {t} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1)))::DOUBLE / count(*) END AS error_ratio
+FROM {t}"""
+    for t, k in TABLE_KEYS.items()
+)
+
+REFERENTIAL_INTEGRITY_ALL_LINKS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS child_table, '{cc}' AS child_column, '{p}' AS parent_table, '{pc}' AS parent_column,
+       count(*) AS total_count,
+       count(*) FILTER (WHERE x.{cc} IS NULL) AS null_count,
+       count(*) FILTER (WHERE x.{cc} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {p} y WHERE y.{pc} = x.{cc})) AS orphan_count,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM {p} y WHERE y.{pc} = x.{cc})) AS error_count,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE (count(*) FILTER (WHERE NOT EXISTS (
+            SELECT 1 FROM {p} y WHERE y.{pc} = x.{cc})))::DOUBLE / count(*) END AS error_ratio
+FROM {c} x"""
+    for c, cc, p, pc in TABLE_LINKS
+)
+
+ALLOWED_VALUES_ALL_LISTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, '{lt}' AS list_table, count(*) AS total_count,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM {lt} v WHERE v.AttributeValue = x.{c})) AS error_count,
+       count(DISTINCT x.{c}) FILTER (WHERE NOT EXISTS (SELECT 1 FROM {lt} v WHERE v.AttributeValue = x.{c})) AS bad_values,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE (count(*) FILTER (WHERE NOT EXISTS (
+            SELECT 1 FROM {lt} v WHERE v.AttributeValue = x.{c})))::DOUBLE / count(*) END AS error_ratio
+FROM {t} x"""
+    for t, c, lt in CODED_COLUMNS
+)
+
+TXN_DAILY_QUALITY_SQL = """
+WITH rep AS (SELECT txn_id FROM account_txns GROUP BY txn_id HAVING count(*) >= 2)
+SELECT CAST(txn_ts AS DATE) AS txn_date, count(*) AS rows,
+       count(*) FILTER (WHERE account_id IS NULL) AS null_account_rows,
+       count(*) FILTER (WHERE account_id IS NOT NULL
+                        AND NOT EXISTS (SELECT 1 FROM accounts a WHERE a.account_id = t.account_id)) AS orphan_account_rows,
+       count(*) FILTER (WHERE txn_id IN (SELECT txn_id FROM rep)) AS repeated_id_rows,
+       count(*) FILTER (WHERE amount IS NULL) AS null_amount_rows
+FROM account_txns t
+GROUP BY 1
+"""
+
+DUPLICATE_TXN_IDS_SQL = """
+WITH v AS (SELECT *, count(*) AS c FROM account_txns GROUP BY ALL)
+SELECT txn_id, CAST(sum(c) AS BIGINT) AS rows, count(*) AS versions FROM v GROUP BY txn_id HAVING sum(c) >= 2
+"""
+
+EXACT_DUPLICATE_TXN_ROWS_SQL = """
+SELECT *, count(*) AS copies FROM account_txns GROUP BY ALL HAVING count(*) >= 2
+"""
+
+CONFLICTING_TXN_VERSIONS_SQL = """
+WITH v AS (SELECT *, count(*) AS c FROM account_txns GROUP BY ALL)
+SELECT txn_id, count(*) AS versions, CAST(sum(c) AS BIGINT) AS rows,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+       arg_max({'a': amount}, loaded_at).a AS latest_amount
+FROM v GROUP BY txn_id HAVING count(*) >= 2
+"""
+
+CASCADING_ORPHANS_SQL = """
+WITH h_ok AS (SELECT * FROM account_holders h WHERE home_branch_id IN (SELECT branch_id FROM branches)),
+a_ok AS (SELECT * FROM accounts a WHERE branch_id IN (SELECT branch_id FROM branches)
+                                   AND customer_id IN (SELECT customer_id FROM h_ok)),
+l_ok AS (SELECT * FROM loans l WHERE branch_id IN (SELECT branch_id FROM branches)
+                                AND customer_id IN (SELECT customer_id FROM h_ok)),
+t_ok AS (SELECT * FROM account_txns t WHERE account_id IN (SELECT account_id FROM a_ok)),
+h_d AS (SELECT count(*) AS n FROM account_holders WHERE home_branch_id IS NULL OR home_branch_id NOT IN (SELECT branch_id FROM branches)),
+a_d AS (SELECT count(*) AS n FROM accounts WHERE branch_id IS NULL OR branch_id NOT IN (SELECT branch_id FROM branches)
+                                     OR customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM account_holders)),
+l_d AS (SELECT count(*) AS n FROM loans WHERE branch_id IS NULL OR branch_id NOT IN (SELECT branch_id FROM branches)
+                                  OR customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM account_holders)),
+t_d AS (SELECT count(*) AS n FROM account_txns WHERE account_id IS NULL OR account_id NOT IN (SELECT account_id FROM accounts))
+SELECT 'branches' AS table_name, (SELECT count(*) FROM branches) AS total_rows, 0 AS direct_removed, 0 AS cascade_removed,
+       (SELECT count(*) FROM branches) AS kept_rows
+UNION ALL SELECT 'account_holders', (SELECT count(*) FROM account_holders), (SELECT n FROM h_d),
+       (SELECT count(*) FROM account_holders) - (SELECT n FROM h_d) - (SELECT count(*) FROM h_ok), (SELECT count(*) FROM h_ok)
+UNION ALL SELECT 'accounts', (SELECT count(*) FROM accounts), (SELECT n FROM a_d),
+       (SELECT count(*) FROM accounts) - (SELECT n FROM a_d) - (SELECT count(*) FROM a_ok), (SELECT count(*) FROM a_ok)
+UNION ALL SELECT 'loans', (SELECT count(*) FROM loans), (SELECT n FROM l_d),
+       (SELECT count(*) FROM loans) - (SELECT n FROM l_d) - (SELECT count(*) FROM l_ok), (SELECT count(*) FROM l_ok)
+UNION ALL SELECT 'account_txns', (SELECT count(*) FROM account_txns), (SELECT n FROM t_d),
+       (SELECT count(*) FROM account_txns) - (SELECT n FROM t_d) - (SELECT count(*) FROM t_ok), (SELECT count(*) FROM t_ok)
+"""
