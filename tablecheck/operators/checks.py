@@ -9,8 +9,9 @@ Scale notes
   first count rows per key (``groupBy(key).count()``): the partial aggregation runs before
   the shuffle, so a hot key that holds a third of all rows leaves each map task as one row.
 * A reference side (value list or parent keys) is broadcast only when a count proves it
-  small (``BROADCAST_MAX_KEYS``); otherwise the distinct child keys are joined with the
-  distinct parent keys, both already aggregated, so neither side of that join is skewed.
+  small (``BROADCAST_MAX_KEYS``); the checked table is then probed map-side with no
+  shuffle.  Otherwise the distinct child keys are joined with the distinct parent keys,
+  both already aggregated, so neither side of that join is skewed.
 * Failing rows of a membership check are found by first computing the (usually few)
   unknown keys; when their count is small they are broadcast and the big table is filtered
   map-side with no shuffle at all.
@@ -148,29 +149,47 @@ def membership_metrics(
     ref_column: str,
     ref_is_small: bool | None = None,
     max_broadcast: int = BROADCAST_MAX_KEYS,
+    with_bad_values: bool = True,
 ) -> DataFrame:
     """One row: total_count, null_count, orphan_count, error_count, bad_values, error_ratio.
 
     ``orphan_count`` counts rows whose non-NULL value equals no non-NULL reference value;
-    ``error_count`` adds the NULL rows; ``bad_values`` counts the distinct unknown values.
-    ``ref_is_small`` may be passed when the caller already knows the reference size; when
-    omitted the raw reference table is counted (metadata only for a parquet scan).
+    ``error_count`` adds the NULL rows; ``bad_values`` counts the distinct unknown values
+    (NULL when ``with_bad_values`` is false).
+
+    A reference proven small (``ref_is_small``, else a count of the raw reference) is
+    broadcast and every row is probed map-side: no shuffle but the final one-row merge.
+    Otherwise child rows are first counted per value (partial aggregation shrinks hot keys)
+    and the distinct child values are joined with the distinct reference values.
     """
     child_type = column_type(df, column)
-    keys = reference_keys(ref, ref_column, child_type)
+    keys = reference_keys(ref, ref_column, child_type).withColumn(HIT, F.lit(True))
     if ref_is_small is None:
         ref_is_small = is_small(ref.select(ref_column), max_broadcast)
-    counts = key_counts(df, _col(df, column))
     if ref_is_small:
-        keys = F.broadcast(keys)
-    joined = counts.join(keys.withColumn(HIT, F.lit(True)), counts[KEY] == keys[REF], "left")
-    unknown = F.col(KEY).isNotNull() & F.col(HIT).isNull()
-    m = joined.agg(
-        F.coalesce(F.sum(N), F.lit(0)).cast("bigint").alias("total_count"),
-        F.coalesce(F.sum(F.when(F.col(KEY).isNull(), F.col(N))), F.lit(0)).cast("bigint").alias("null_count"),
-        F.coalesce(F.sum(F.when(unknown, F.col(N))), F.lit(0)).cast("bigint").alias("orphan_count"),
-        F.count_if(unknown).cast("bigint").alias("bad_values"),
-    )
+        probe = df.select(_col(df, column).alias(KEY))
+        joined = probe.join(F.broadcast(keys), probe[KEY] == keys[REF], "left")
+        unknown = F.col(KEY).isNotNull() & F.col(HIT).isNull()
+        aggs = [
+            F.count(F.lit(1)).cast("bigint").alias("total_count"),
+            F.count_if(F.col(KEY).isNull()).cast("bigint").alias("null_count"),
+            F.count_if(unknown).cast("bigint").alias("orphan_count"),
+        ]
+        if with_bad_values:
+            aggs.append(F.count_distinct(F.when(unknown, F.col(KEY))).cast("bigint").alias("bad_values"))
+        else:
+            aggs.append(F.lit(None).cast("bigint").alias("bad_values"))
+        m = joined.agg(*aggs)
+    else:
+        counts = key_counts(df, _col(df, column))
+        joined = counts.join(keys, counts[KEY] == keys[REF], "left")
+        unknown = F.col(KEY).isNotNull() & F.col(HIT).isNull()
+        m = joined.agg(
+            F.coalesce(F.sum(N), F.lit(0)).cast("bigint").alias("total_count"),
+            F.coalesce(F.sum(F.when(F.col(KEY).isNull(), F.col(N))), F.lit(0)).cast("bigint").alias("null_count"),
+            F.coalesce(F.sum(F.when(unknown, F.col(N))), F.lit(0)).cast("bigint").alias("orphan_count"),
+            F.count_if(unknown).cast("bigint").alias("bad_values"),
+        )
     return m.select(
         "total_count",
         "null_count",

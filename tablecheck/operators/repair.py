@@ -112,3 +112,24 @@ def repair_column(
     verify_fill(written, column, rows)
     mark_verified(spark, destination)
     return written, before["nulls"]
+
+
+def stage_fill(spark: SparkSession, filled: DataFrame, column: str, destination: str, expected_rows: int) -> DataFrame:
+    """Write an already filled table to ``destination`` and verify it; reuse a verified copy.
+
+    The row count and the NULL cells left are observed on the rows as they are written
+    (``DataFrame.observe``), so verification costs no second scan.
+    """
+    from pyspark.sql import Observation
+
+    if is_verified(spark, destination):
+        return spark.read.parquet(destination)
+    refuse_self_overwrite(filled, destination)
+    obs = Observation("staged_fill")
+    observed = filled.observe(obs, F.count(F.lit(1)).alias("n"), F.count_if(filled[column].isNull()).alias("nulls"))
+    observed.write.mode("overwrite").parquet(destination)
+    got = obs.get
+    if got["n"] != expected_rows or got["nulls"] != 0:
+        raise RepairError(f"fill of {column} not verified: {got['n']} rows (expected {expected_rows}), {got['nulls']} NULLs left")
+    mark_verified(spark, destination)
+    return spark.read.parquet(destination)
