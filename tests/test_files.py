@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tablecheck.jobs import files as jobs
 from tablecheck.operators import files
@@ -135,3 +136,29 @@ def test_lines_from_real_files(spark, tmp_path):
         by_file[os.path.basename(r["file_path"])][r["line_no"]] = r["line"]
     assert by_file["items.csv"] == {1: "id,name,price", 2: "1,pen,1.5", 3: "2,ink,"}
     assert by_file["big.csv"] == {i: f"{i},row{i}" for i in range(1, 20001)}
+
+
+def test_file_cases_from_storage(spark, tmp_path):
+    """The same cases as real files on storage, plus an absent path."""
+    from tablecheck.sources.delimited import landed_from_storage, read_delimited
+
+    paths, ids = [], {}
+    for case, (name, delim, text) in sorted(CASES.items()):
+        folder = tmp_path / case
+        folder.mkdir()
+        (folder / name).write_text("".join(t + "\n" for t in text))
+        paths.append(str(folder / name))
+        ids[case] = len(paths)
+    paths.append(str(tmp_path / "absent" / "items.csv"))
+    arrivals, lines, missing = landed_from_storage(spark, paths)
+    # The semicolon file declares its own delimiter.
+    arrivals = arrivals.withColumn(
+        "delimiter", F.when(arrivals.file_id == ids["semicolon"], F.lit(";")).otherwise(arrivals.delimiter)
+    )
+    assert missing == [paths[-1]]
+    d = spark.createDataFrame(DICTIONARY, "table_name string, column_name string, data_type string, is_not_null string")
+    status = {r["file_id"]: r["status"] for r in files.FileCheck(arrivals, lines, d).file_status().collect()}
+    for case, (want, _) in EXPECTED_STATUS.items():
+        assert status[ids[case]] == want, case
+    valid = read_delimited(spark, paths[ids["valid"] - 1]).collect()
+    assert [tuple(r) for r in valid] == [("1", "pen", "1.5"), ("2", "ink", None)]
