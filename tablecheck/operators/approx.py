@@ -3,10 +3,11 @@
 * ``approx_distinct`` - HyperLogLog++ (``approx_count_distinct``) per column in one pass;
   sketches merge map-side, nothing but the sketches is shuffled.
 * ``bloom_orphan_count`` - a one-sided estimate of rows whose key is absent from a parent.
-  The parent keys are hashed into a Bloom filter made of Spark bitmaps
-  (``bitmap_construct_agg`` per 32K-bit bucket).  A present key always finds all its bits
-  set, so it is never counted; an absent key is missed only on a false positive.  The
-  filter (``m/8`` bytes) is broadcast and probed map-side, so the child table is never
+  The parent keys are hashed into a blocked Bloom filter made of Spark bitmaps: one hash
+  picks a 32K-bit block, ``k`` more hashes pick bits inside it (``bitmap_construct_agg``
+  per block).  A present key always finds all its bits set, so it is never counted; an
+  absent key is missed only on a false positive.  The filter (``m/8`` bytes) is broadcast
+  and each row probes one block with one map-side join, so the child table is never
   shuffled.  When the filter for the required accuracy would exceed its size bound, the
   exact count (pre-aggregated anti join) is used instead.
 * ``sample_fraction`` - the Bernoulli sampling fraction that keeps an estimated error ratio
@@ -32,8 +33,12 @@ DEFAULT_FALSE_POSITIVE = 0.001
 SAMPLE_ROWS_FOR_BOUND = 600_000
 
 
-def approx_distinct(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(column_name, approx_distinct) for every column: distinct non-NULL values, NaN once."""
+def approx_distinct(df: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """(column_name, approx_distinct) for every column: distinct non-NULL values, NaN once.
+
+    ``rsd`` 0.02 gives 4096 registers per column (standard error about 1.6 %), so each
+    estimate is within 5 % of the exact count with probability above 99 %.
+    """
     aggs = []
     for i, f in enumerate(df.schema.fields):
         c = df[f.name]
@@ -45,24 +50,32 @@ def approx_distinct(df: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def filter_shape(n_keys: int, false_positive: float) -> tuple[int, int]:
-    """(bits, hash functions) of a Bloom filter for ``n_keys`` keys."""
+    """(bits, hash functions) of a Bloom filter for ``n_keys`` keys, in whole 32K-bit blocks.
+
+    The target rate is halved to leave room for the uneven load of blocked filters.
+    """
     n = max(n_keys, 1)
-    m = math.ceil(-n * math.log(false_positive) / (math.log(2) ** 2))
+    p = false_positive / 2
+    m = math.ceil(-n * math.log(p) / (math.log(2) ** 2))
     m = max(BUCKET_BITS, ((m + BUCKET_BITS - 1) // BUCKET_BITS) * BUCKET_BITS)
     k = max(1, round(m / n * math.log(2)))
     return m, k
 
 
-def _positions(key, m: int, k: int) -> list:
-    return [F.pmod(F.xxhash64(key, F.lit(i)), F.lit(m)) for i in range(k)]
+def _block(key, blocks: int):
+    return F.pmod(F.xxhash64(key, F.lit(-1)), F.lit(blocks))
+
+
+def _bits(key, k: int) -> list:
+    return [F.pmod(F.xxhash64(key, F.lit(i)), F.lit(BUCKET_BITS)) for i in range(k)]
 
 
 def bloom_filter(keys: DataFrame, key: str, m: int, k: int) -> DataFrame:
-    """(bucket, bits) rows of the filter built from the non-NULL values of ``key``."""
-    pos = keys.where(F.col(key).isNotNull()).select(F.explode(F.array(*_positions(F.col(key), m, k))).alias("p"))
-    return pos.groupBy((F.col("p") / BUCKET_BITS).cast("long").alias("bucket")).agg(
-        F.bitmap_construct_agg((F.col("p") % BUCKET_BITS).cast("long")).alias("bits")
-    )
+    """(block, bits) rows of the blocked filter built from the non-NULL values of ``key``."""
+    blocks = m // BUCKET_BITS
+    c = F.col(key)
+    pos = keys.where(c.isNotNull()).select(_block(c, blocks).alias("block"), F.explode(F.array(*_bits(c, k))).alias("bit"))
+    return pos.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits"))
 
 
 def _bit_is_set(bits, offset):
@@ -91,18 +104,18 @@ def bloom_orphan_count(
         return exact.select("total_count", "null_count", F.col("orphan_count").alias("approx_orphan_count")), True
     child_type = child.schema[column].dataType
     pkeys = parent.select(checks.aligned_key(parent[parent_column], parent.schema[parent_column].dataType, child_type).alias("__k"))
-    filt = bloom_filter(pkeys, "__k", m, k)
-    probe = child.select(F.col(column).alias("__c"))
-    present = F.lit(True)
-    for i, pos in enumerate(_positions(F.col("__c"), m, k)):
-        b = F.broadcast(filt.select(F.col("bucket").alias(f"__b{i}"), F.col("bits").alias(f"__bits{i}")))
-        probe = probe.withColumn(f"__p{i}", pos)
-        probe = probe.join(b, (F.col(f"__p{i}") / BUCKET_BITS).cast("long") == F.col(f"__b{i}"), "left")
-        present = present & F.col(f"__bits{i}").isNotNull() & _bit_is_set(F.col(f"__bits{i}"), F.col(f"__p{i}") % BUCKET_BITS)
+    # The filter has at most m / 32768 rows of 4 KiB each: m is bounded by max_bits.
+    filt = F.broadcast(bloom_filter(pkeys, "__k", m, k))
+    c = F.col("__c")
+    probe = child.select(F.col(column).alias("__c")).withColumn("__block", _block(c, m // BUCKET_BITS))
+    probe = probe.join(filt, probe["__block"] == filt["block"], "left")
+    present = F.col("bits").isNotNull()
+    for bit in _bits(c, k):
+        present = present & _bit_is_set(F.col("bits"), bit)
     out = probe.agg(
         F.count(F.lit(1)).alias("total_count"),
-        F.count_if(F.col("__c").isNull()).alias("null_count"),
-        F.count_if(F.col("__c").isNotNull() & ~present).alias("approx_orphan_count"),
+        F.count_if(c.isNull()).alias("null_count"),
+        F.count_if(c.isNotNull() & ~present).alias("approx_orphan_count"),
     )
     return out, False
 
