@@ -59,8 +59,17 @@ def _valid_files(arrivals: DataFrame, lines: DataFrame) -> DataFrame:
     return with_table_name(s).select("file_id", "table_name")
 
 
+# Most (file, dictionary column) pairs broadcast to every task when binding cells.
+BROADCAST_MAX_EXPECTED = 2_000_000
+
+
 class FileCheck:
-    """All findings of one batch of delivered files, sharing parsed lines between stages."""
+    """All findings of one batch of delivered files, sharing parsed lines between stages.
+
+    The per-file side tables (headers, expected dictionary columns) are broadcast when a
+    bound proves them small: at most (arrivals) and (arrivals x largest dictionary table)
+    rows, both known without reading any line.
+    """
 
     def __init__(self, arrivals: DataFrame, lines: DataFrame, dictionary: DataFrame):
         self.arrivals = arrivals
@@ -68,6 +77,10 @@ class FileCheck:
         self.dictionary = dictionary_columns(dictionary)
         self.valid = _valid_files(arrivals, lines)
         self.parsed = landed.parsed_lines(arrivals, lines)
+        n_files = arrivals.select("file_id").count()
+        widest = self.dictionary.groupBy("table_name").count().agg(F.max("count")).first()[0] or 0
+        self.few_files = n_files <= landed.BROADCAST_MAX_FILES
+        self.few_expected = n_files * widest <= BROADCAST_MAX_EXPECTED
 
     def structure(self) -> DataFrame:
         return structure(self.arrivals, self.lines)
@@ -86,7 +99,9 @@ class FileCheck:
 
     def _cells_of_present(self, condition) -> DataFrame:
         exp = self._expected().where(condition)
-        c = landed.cells(self.arrivals, self.lines)
+        if self.few_expected:
+            exp = F.broadcast(exp)
+        c = landed.cells(self.arrivals, self.lines, broadcast_headers=self.few_files)
         return c.join(exp, ["file_id", "column_name"])
 
     def column_types(self) -> DataFrame:

@@ -19,6 +19,9 @@ from tablecheck.functions.delimited import parse_fields
 
 HEADER_LINE = 1
 
+# Most files whose headers are broadcast to every task (one small array per file).
+BROADCAST_MAX_FILES = 200_000
+
 
 def parsed_lines(arrivals: DataFrame, lines: DataFrame) -> DataFrame:
     """(file_id, line_no, fields) with each line split by its file's declared delimiter."""
@@ -40,14 +43,28 @@ def header_columns(parsed: DataFrame) -> DataFrame:
     )
 
 
-def cells(arrivals: DataFrame, lines: DataFrame) -> DataFrame:
+def few_files(arrivals: DataFrame, max_files: int = BROADCAST_MAX_FILES) -> bool:
+    """Whether there are at most ``max_files`` arrivals (a count of the arrival records)."""
+    return arrivals.select("file_id").limit(max_files + 1).count() <= max_files
+
+
+def cells(arrivals: DataFrame, lines: DataFrame, broadcast_headers: bool | None = None) -> DataFrame:
     """(file_id, row_no, column_pos, column_name, value): one row per data cell.
 
     Missing trailing fields are NULL, extra fields are dropped; empty and quoted-empty
     fields are NULL.  Header-only and empty files give no rows.
+
+    Headers (one row per file) are broadcast when the number of files is proven small, so
+    data lines are bound to their header map-side and a file holding a large share of all
+    lines is never gathered into one task; otherwise Spark joins on ``file_id``, with
+    adaptive execution splitting a skewed file.
     """
     parsed = parsed_lines(arrivals, lines)
     h = headers(parsed)
+    if broadcast_headers is None:
+        broadcast_headers = few_files(arrivals)
+    if broadcast_headers:
+        h = F.broadcast(h)
     data = parsed.where(F.col("line_no") > HEADER_LINE)
     joined = data.join(h, "file_id")
     exploded = joined.select(
