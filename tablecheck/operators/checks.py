@@ -12,9 +12,10 @@ Scale notes
   small (``BROADCAST_MAX_KEYS``); the checked table is then probed map-side with no
   shuffle.  Otherwise the distinct child keys are joined with the distinct parent keys,
   both already aggregated, so neither side of that join is skewed.
-* Failing rows of a membership check are found by first computing the (usually few)
-  unknown keys; when their count is small they are broadcast and the big table is filtered
-  map-side with no shuffle at all.
+* Failing rows of a duplicate or membership check are found by first computing the failing
+  keys with their row counts; when they are few they are broadcast and the big table is
+  filtered map-side with no shuffle at all, otherwise hot keys are broadcast and only rows
+  of ordinary keys are shuffled (``semi_join_by_counted_keys``).
 * NULL semantics: a NULL key is never a duplicate, and is always a membership violation,
   even when the reference holds a NULL (plain equality never matches NULL).
 """
@@ -31,6 +32,10 @@ from tablecheck.functions.metrics import error_ratio
 # give at most a few tens of MB per executor.
 BROADCAST_MAX_KEYS = 2_000_000
 
+# Keys holding more rows than this are "hot": they are broadcast rather than shuffled when
+# failing rows are selected, so no task receives a key's whole group.
+HOT_KEY_ROWS = 1_000_000
+
 KEY = "__tc_key"
 REF = "__tc_ref"
 N = "__tc_rows"
@@ -109,11 +114,37 @@ def duplicate_keys(df: DataFrame, column: str, key: Column | None = None) -> Dat
     )
 
 
+def semi_join_by_counted_keys(
+    df: DataFrame,
+    column: str,
+    keys: DataFrame,
+    max_broadcast: int = BROADCAST_MAX_KEYS,
+    hot_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is among ``keys`` (``__tc_key``, ``__tc_rows``).
+
+    ``keys`` is written to the checkpoint folder once.  When it is small it is broadcast
+    and ``df`` is filtered map-side.  Otherwise the keys are split by their row counts:
+    hot keys (more than ``hot_rows`` rows; there are at most rows / ``hot_rows`` of them)
+    are broadcast, and only the remaining rows, none of whose keys is large, are shuffled
+    to the semi join.  The two parts are disjoint, so repeats are kept exactly.
+    """
+    keys = keys.checkpoint()
+    c = _col(df, column)
+    if is_small(keys, max_broadcast):
+        return df.join(F.broadcast(keys.select(KEY)), c == F.col(KEY), "left_semi")
+    hot = keys.where(F.col(N) > hot_rows).select(KEY)
+    cool = keys.where(F.col(N) <= hot_rows).select(KEY)
+    hot_b = F.broadcast(hot)
+    hot_rows_df = df.join(hot_b, c == hot_b[KEY], "left_semi")
+    rest = df.join(F.broadcast(hot.withColumnRenamed(KEY, "__tc_hot")), c == F.col("__tc_hot"), "left_anti")
+    return hot_rows_df.unionByName(rest.join(cool, rest[column] == cool[KEY], "left_semi"))
+
+
 def duplicate_rows(df: DataFrame, column: str, max_broadcast: int = BROADCAST_MAX_KEYS) -> DataFrame:
     """Every row whose non-NULL key occurs more than once, unchanged (all group members)."""
-    keys = duplicate_keys(df, column).select(F.col(column).alias(KEY)).checkpoint()
-    keys = _broadcast_if_small(keys, max_broadcast)
-    return df.join(keys, _col(df, column) == keys[KEY], "left_semi")
+    keys = key_counts(df, _col(df, column)).where(F.col(KEY).isNotNull() & (F.col(N) > 1))
+    return semi_join_by_counted_keys(df, column, keys, max_broadcast)
 
 
 # ------------------------------------------------------- allowed values and parents
@@ -230,7 +261,6 @@ def failing_membership_rows(
         keys = F.broadcast(reference_keys(ref, ref_column, child_type))
         # A NULL never matches, so the anti join keeps NULL rows too.
         return df.join(keys, _col(df, column) == keys[REF], "left_anti")
-    unknown = unknown_key_counts(df, column, ref, ref_column).select(F.col(column).alias(KEY)).checkpoint()
-    unknown = _broadcast_if_small(unknown, max_broadcast)
+    unknown = unknown_key_counts(df, column, ref, ref_column).select(F.col(column).alias(KEY), F.col("rows").alias(N))
     c = _col(df, column)
-    return df.join(unknown, c == unknown[KEY], "left_semi").unionByName(df.where(c.isNull()))
+    return semi_join_by_counted_keys(df, column, unknown, max_broadcast).unionByName(df.where(c.isNull()))

@@ -132,3 +132,15 @@ def test_table_dictionary_validation(spark, request, folder):
                 expected.add((t, col, "null_in_required", nulls))
     got = {tuple(r) for r in file_jobs.table_dictionary_validation(spark, data_dir).collect()}
     assert got == expected
+
+
+def test_hot_key_split_keeps_every_row(spark):
+    from tablecheck.operators.checks import semi_join_by_counted_keys, key_counts, KEY, N
+
+    # Made-up skewed rows for the test: key 1 holds most rows, key 2 a few, key 3 one.
+    rows = [(1, i) for i in range(50)] + [(2, i) for i in range(3)] + [(3, 0)]
+    df = spark.createDataFrame(rows, "k int, i int")
+    keys = key_counts(df, df["k"]).where(F.col(N) > 1)
+    got = semi_join_by_counted_keys(df, "k", keys, max_broadcast=0, hot_rows=10)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(r for r in rows if r[0] in (1, 2))
+    assert KEY not in got.columns
