@@ -48,6 +48,7 @@ class ParquetFolderSource(TableSource):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._names: list[str] | None = None
+        self._frames: dict[str, DataFrame] = {}
 
     def names(self) -> list[str]:
         if self._names is None:
@@ -67,7 +68,10 @@ class ParquetFolderSource(TableSource):
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.location(name))
+        """The table as a lazy DataFrame; its footers are read once per name."""
+        if name not in self._frames:
+            self._frames[name] = self.spark.read.parquet(self.location(name))
+        return self._frames[name]
 
 
 class CatalogSource(TableSource):
