@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tablecheck.jobs.common import source
 from tablecheck.operators import duplicates, profile
 from tablecheck.operators.cascade import Link, cascade_orphans as cascade
-from tablecheck.operators.checks import reference_keys
+from tablecheck.functions.text import normalized_text
+from tablecheck.operators.checks import BROADCAST_MAX_KEYS, is_small, reference_keys, unknown_key_counts
 
 CHECKED_TABLES = ["branches", "account_holders", "accounts", "loans", "account_txns"]
 
@@ -65,6 +66,39 @@ def allowed_values_all_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.list_integrity([(t, src.read(t), c, lt, src.read(lt), LIST_COLUMN) for t, c, lt in CODED_COLUMNS])
 
 
+def allowed_value_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each failing non-NULL value of every coded column, with its row count and the allowed
+    value it equals after trimming white space and ignoring case (NULL when none does).
+
+    Shows which allowed-value failures a normalising repair would fix.  The checked table is
+    pre-aggregated per value before any join; the list is broadcast only when proven small.
+    """
+    src = source(spark, data_dir)
+    parts = []
+    for t, c, lt in CODED_COLUMNS:
+        df, lst = src.read(t), src.read(lt)
+        failing = unknown_key_counts(df, c, lst, LIST_COLUMN).select(F.col(c).alias("value"), "rows")
+        allowed = (
+            lst.where(F.col(LIST_COLUMN).isNotNull())
+            .select(normalized_text(F.col(LIST_COLUMN)).alias("norm"), F.col(LIST_COLUMN).cast("string").alias("allowed"))
+            .groupBy("norm")
+            .agg(F.min("allowed").alias("suggested_value"))
+        )
+        if is_small(lst.select(LIST_COLUMN), BROADCAST_MAX_KEYS):
+            allowed = F.broadcast(allowed)
+        joined = failing.join(allowed, normalized_text(F.col("value").cast("string")) == allowed["norm"], "left")
+        parts.append(
+            joined.select(
+                F.lit(t).alias("table_name"),
+                F.lit(c).alias("column_name"),
+                F.col("value").cast("string").alias("value"),
+                "suggested_value",
+                F.col("rows").cast("bigint").alias("rows"),
+            )
+        )
+    return profile.union_all(parts)
+
+
 def txn_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event day: rows, NULL and unknown accounts, rows with repeated ids, NULL amounts.
 
@@ -170,6 +204,18 @@ FROM {t} x"""
     for t, c, lt in CODED_COLUMNS
 )
 
+ALLOWED_VALUE_NEAR_MISSES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, x.{c} AS value,
+       (SELECT min(v.AttributeValue) FROM {lt} v
+         WHERE lower(regexp_replace(v.AttributeValue, '^\\s+|\\s+$', '', 'g'))
+             = lower(regexp_replace(x.{c}, '^\\s+|\\s+$', '', 'g'))) AS suggested_value,
+       count(*) AS rows
+FROM {t} x
+WHERE x.{c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {lt} v WHERE v.AttributeValue = x.{c})
+GROUP BY x.{c}"""
+    for t, c, lt in CODED_COLUMNS
+)
+
 TXN_DAILY_QUALITY_SQL = """
 WITH rep AS (SELECT txn_id FROM account_txns GROUP BY txn_id HAVING count(*) >= 2)
 SELECT CAST(txn_ts AS DATE) AS txn_date, count(*) AS rows,
