@@ -61,6 +61,29 @@ def null_metrics(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.agg(*aggs)
 
 
+def shared_scan_metrics(df: DataFrame, null_columns: list[str], probes: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """One row from a single scan of ``df``: ``total_count``, ``nulls_<i>`` per NULL column
+    and ``misses_<j>`` per probe.
+
+    A probe ``(column, ref, ref_column)`` counts rows whose value is NULL or equals no
+    reference value, as ``membership_metrics`` does.  Every ``ref`` must already be proven
+    small: its distinct keys are broadcast, and each probe is a map-side left join against
+    distinct keys, so no row is repeated and all probes run in the same stage as the NULL
+    counts.  Many rules on one large table thus cost one scan instead of one scan each.
+    """
+    keep = sorted(set(null_columns) | {c for c, _, _ in probes})
+    scan = df.select(*[_col(df, c).alias(f"__tc_c{i}") for i, c in enumerate(keep)])
+    alias = {c: f"__tc_c{i}" for i, c in enumerate(keep)}
+    for j, (column, ref, ref_column) in enumerate(probes):
+        keys = reference_keys(ref, ref_column, column_type(df, column))
+        keys = keys.select(F.col(REF).alias(f"{REF}_{j}"), F.lit(True).alias(f"{HIT}_{j}"))
+        scan = scan.join(F.broadcast(keys), F.col(alias[column]) == F.col(f"{REF}_{j}"), "left")
+    aggs = [F.count(F.lit(1)).alias("total_count")]
+    aggs += [F.count_if(F.col(alias[c]).isNull()).alias(f"nulls_{i}") for i, c in enumerate(null_columns)]
+    aggs += [F.count_if(F.col(f"{HIT}_{j}").isNull()).alias(f"misses_{j}") for j in range(len(probes))]
+    return scan.agg(*aggs)
+
+
 def null_check(df: DataFrame, column: str) -> DataFrame:
     """One row: total_count, error_count (NULL cells only; '' and NaN are values), error_ratio."""
     m = null_metrics(df, [column])

@@ -49,6 +49,21 @@ def test_membership_null_always_fails(spark, edge, values, small):
     assert (m["total_count"], m["null_count"], m["orphan_count"], m["error_count"], m["bad_values"]) == (10, 2, 4, 6, 4)
 
 
+def test_shared_scan_matches_separate_checks(spark, edge, values):
+    # Parents as integers against text child keys, with a repeated and a NULL parent key.
+    parents = spark.createDataFrame([(1,), (2,), (2,), (None,)], "pid int")
+    child = edge.withColumn("p", F.when(F.col("id") <= 3, F.col("id").cast("string")).when(F.col("id") == 4, F.lit("x")))
+    probes = [("k", values, "AttributeValue"), ("p", parents, "pid"), ("k", parents, "pid")]
+    m = checks.shared_scan_metrics(child, ["k", "p"], probes).first()
+    assert (m["total_count"], m["nulls_0"], m["nulls_1"]) == (10, 2, 6)
+    for j, (c, ref, rc) in enumerate(probes):
+        separate = checks.membership_metrics(child, c, ref, rc, ref_is_small=False).first()
+        assert m[f"misses_{j}"] == separate["error_count"]
+    assert [m["misses_0"], m["misses_1"], m["misses_2"]] == [6, 8, 10]
+    empty = spark.createDataFrame([], "id int, k string, p string")
+    assert checks.shared_scan_metrics(empty, ["k"], probes[:1]).first().asDict() == {"total_count": 0, "nulls_0": 0, "misses_0": 0}
+
+
 def test_empty_list_fails_every_row(spark, edge):
     empty = spark.createDataFrame([], "AttributeValue string")
     assert checks.membership_metrics(edge, "k", empty, "AttributeValue").first()["error_count"] == 10
