@@ -67,23 +67,45 @@ def key_uniqueness(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 
 def link_integrity(links: list[tuple[str, DataFrame, str, str, DataFrame, str]]) -> DataFrame:
     """Referential checks for (child_table, child_df, child_column, parent_table, parent_df,
-    parent_column) links, separating NULL references from unknown ones."""
-    parts = []
-    for child, cdf, ccol, parent, pdf, pcol in links:
-        m = checks.membership_metrics(cdf, ccol, pdf, pcol)
-        parts.append(
-            m.select(
-                F.lit(child).alias("child_table"),
-                F.lit(ccol).alias("child_column"),
-                F.lit(parent).alias("parent_table"),
-                F.lit(pcol).alias("parent_column"),
+    parent_column) links, separating NULL references from unknown ones.
+
+    Links from one child DataFrame whose parents are proven small share one scan of the
+    child (``shared_scan_metrics``); a link to a large parent aggregates per key on its own.
+    """
+    labels = {}
+    frames = {}
+    shared: dict[int, list[int]] = {}
+    small: dict[int, bool] = {}
+    for i, (child, cdf, ccol, parent, pdf, pcol) in enumerate(links):
+        labels[i] = [
+            F.lit(child).alias("child_table"),
+            F.lit(ccol).alias("child_column"),
+            F.lit(parent).alias("parent_table"),
+            F.lit(pcol).alias("parent_column"),
+        ]
+        if id(pdf) not in small:
+            small[id(pdf)] = checks.is_small(pdf.select(pcol), checks.BROADCAST_MAX_KEYS)
+        if small[id(pdf)]:
+            shared.setdefault(id(cdf), []).append(i)
+        else:
+            frames[i] = checks.membership_metrics(cdf, ccol, pdf, pcol, ref_is_small=False)
+    for idxs in shared.values():
+        cdf = links[idxs[0]][1]
+        cols = sorted({links[i][2] for i in idxs})
+        agg = checks.shared_scan_metrics(cdf, cols, [(links[i][2], links[i][4], links[i][5]) for i in idxs])
+        for j, i in enumerate(idxs):
+            nulls, misses = F.col(f"nulls_{cols.index(links[i][2])}"), F.col(f"misses_{j}")
+            frames[i] = agg.select(
                 "total_count",
-                "null_count",
-                "orphan_count",
-                "error_count",
-                "error_ratio",
+                nulls.alias("null_count"),
+                (misses - nulls).alias("orphan_count"),
+                misses.alias("error_count"),
+                error_ratio(misses, F.col("total_count")).alias("error_ratio"),
             )
-        )
+    parts = [
+        frames[i].select(*labels[i], "total_count", "null_count", "orphan_count", "error_count", "error_ratio")
+        for i in range(len(links))
+    ]
     return union_all(parts)
 
 

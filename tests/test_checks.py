@@ -159,3 +159,19 @@ def test_hot_key_split_keeps_every_row(spark):
     got = semi_join_by_counted_keys(df, "k", keys, max_broadcast=0, hot_rows=10)
     assert sorted(tuple(r) for r in got.collect()) == sorted(r for r in rows if r[0] in (1, 2))
     assert KEY not in got.columns
+
+
+def test_link_integrity_same_with_small_and_large_parents(spark, edge, monkeypatch):
+    from tablecheck.operators import profile
+
+    parents = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "k string")
+    child = edge.withColumn("k2", F.when(F.col("id") % 2 == 0, F.col("k")))
+    links = [("c", child, "k", "p", parents, "k"), ("c", child, "k2", "p", parents, "k")]
+
+    def rows():
+        return sorted(tuple(r) for r in profile.link_integrity(links).collect())
+
+    shared = rows()
+    monkeypatch.setattr(checks, "BROADCAST_MAX_KEYS", 0)
+    assert rows() == shared
+    assert [r[4:8] for r in shared] == [(10, 2, 4, 6), (10, 6, 2, 8)]
