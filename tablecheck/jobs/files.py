@@ -98,6 +98,13 @@ def daily_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.daily_file_quality(_check(spark, data_dir).file_status(), src.read("file_arrivals"))
 
 
+def file_header_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table name: each distinct header among delivered files, with its file count and
+    arrival span, to plan reading files whose senders changed their layout."""
+    src = source(spark, data_dir)
+    return files.header_groups(src.read("file_arrivals"), src.read("file_lines"))
+
+
 def table_dictionary_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed tables against the dictionary: missing columns, wrong types, NULLs in NOT NULL columns."""
     from tablecheck.operators.schema_check import validate_tables

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablecheck.functions.delimited import parse_fields
 from tablecheck.functions.text import reads_as, strip_last_extension
 from tablecheck.sources.control import dictionary_lookup
 from tablecheck.sources import landed
@@ -49,6 +50,28 @@ def structure(arrivals: DataFrame, lines: DataFrame) -> DataFrame:
     return joined.select("file_id", "dir_path", "file_name", s.alias("structure"))
 
 
+def header_groups(arrivals: DataFrame, lines: DataFrame) -> DataFrame:
+    """(table_name, header_columns, columns, files, first_arrival, last_arrival): one row per
+    table name and distinct header among delivered files with at least one line.
+
+    The header is the parsed first line (names in file order, empty names NULL), so files
+    that reorder, rename or add columns, or lack a header line, show up as their own groups.
+    Only first lines are parsed (the line-number filter reaches the scan) and the grouping
+    sees one row per file.
+    """
+    named = with_table_name(arrivals).select("file_id", "delimiter", "table_name", "arrived_at")
+    first = lines.where(F.col("line_no") == landed.HEADER_LINE).join(named, "file_id")
+    return (
+        first.groupBy("table_name", parse_fields(F.col("line"), F.col("delimiter")).alias("header_columns"))
+        .agg(
+            F.count(F.lit(1)).alias("files"),
+            F.min("arrived_at").alias("first_arrival"),
+            F.max("arrived_at").alias("last_arrival"),
+        )
+        .select("table_name", "header_columns", F.size("header_columns").alias("columns"), "files", "first_arrival", "last_arrival")
+    )
+
+
 def dictionary_columns(dictionary: DataFrame) -> DataFrame:
     """Typed, de-duplicated dictionary rows."""
     return dictionary_lookup(dictionary).dropDuplicates(["table_name", "column_name"])

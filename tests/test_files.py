@@ -46,6 +46,25 @@ def test_cells_match_python_csv(spark, request, folder):
     assert got == _python_cells(data_dir)
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_header_groups_match_python_csv(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    arrivals = {a["file_id"]: a for a in pq.read_table(os.path.join(data_dir, "file_arrivals.parquet")).to_pylist()}
+    first = {}
+    for row in pq.read_table(os.path.join(data_dir, "file_lines.parquet")).to_pylist():
+        if row["line_no"] == 1 and row["file_id"] in arrivals:
+            first[row["file_id"]] = row["line"]
+    groups = defaultdict(list)
+    for fid, text in first.items():
+        a = arrivals[fid]
+        fields = next(csv.reader([text], delimiter=a["delimiter"], quotechar='"')) if text != "" else [""]
+        table = a["file_name"].rsplit(".", 1)[0] if "." in a["file_name"] else a["file_name"]
+        groups[(table, tuple(f if f != "" else None for f in fields))].append(a["arrived_at"])
+    expected = sorted(((t, list(h), len(h), len(ts), min(ts), max(ts)) for (t, h), ts in groups.items()), key=repr)
+    got = sorted((tuple(r) for r in jobs.file_header_groups(spark, data_dir).collect()), key=repr)
+    assert got == expected
+
+
 DICTIONARY = [("items", "id", "integer", "Y"), ("items", "name", "String", "y"), ("items", "price", "FLOAT", "N")]
 
 # Made-up delivered files for the test: (file name, delimiter, lines) per case.
