@@ -11,6 +11,7 @@ from tablecheck.operators import approx, checks
 from tablecheck.operators.profile import union_all
 from tablecheck.operators.repair import null_fill
 from tablecheck.plans.rules import DUPLICATE, NULL_CHECK, NULL_REPAIR
+from tablecheck.plans.suite import metric_frames
 
 SAMPLE_SEED = 17
 
@@ -48,27 +49,35 @@ def approx_rule_error_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
             fractions[name] = approx.sample_fraction(versions[name].count())
         return versions[name]
 
+    samples: dict[int, DataFrame] = {}
+
     def sampled(name: str) -> DataFrame:
+        # One sample per table version, so that rules on it share one scan.
         df = version(name)
-        f = fractions[name]
-        return df if f >= 1.0 else df.sample(fraction=f, seed=SAMPLE_SEED)
+        if fractions[name] >= 1.0:
+            return df
+        if id(df) not in samples:
+            samples[id(df)] = df.sample(fraction=fractions[name], seed=SAMPLE_SEED)
+        return samples[id(df)]
 
-    parts = []
+    graded = []
+    seen: dict[int, tuple[DataFrame, DataFrame | None]] = {}
     thresholds = []
     for r in rules:
         if not r.runnable:
             continue
         version(r.table_name)
         if r.rule_type in (NULL_CHECK, NULL_REPAIR):
-            m = checks.null_check(sampled(r.table_name), r.check_column)
+            seen[r.rule_key] = (sampled(r.table_name), None)
         elif r.rule_type == DUPLICATE:
-            m = checks.duplicate_check(version(r.table_name), r.check_column)
+            seen[r.rule_key] = (version(r.table_name), None)
         else:
-            m = checks.membership_metrics(sampled(r.table_name), r.check_column, version(r.reference_table), r.reference_column)
-        parts.append(m.select(F.lit(r.rule_key).alias("rule_key"), "total_count", "error_count"))
+            seen[r.rule_key] = (sampled(r.table_name), version(r.reference_table))
+        graded.append(r)
         thresholds.append((r.rule_key, r.threshold))
         if r.rule_type == NULL_REPAIR:
             versions[r.table_name] = null_fill(version(r.table_name), r.check_column, r.fill_text)
+    parts = metric_frames(graded, seen)
     if not parts:
         return spark.createDataFrame([], "rule_key int, approx_error_ratio double, verdict string")
     t = spark.createDataFrame(thresholds, "rule_key int, threshold decimal(12,9)")
