@@ -84,6 +84,28 @@ def shared_scan_metrics(df: DataFrame, null_columns: list[str], probes: list[tup
     return scan.agg(*aggs)
 
 
+RULE = "__tc_rule"
+
+
+def shared_failing_rows(df: DataFrame, null_rules: list[tuple[int, str]], probes: list[tuple[int, str, DataFrame, str]]) -> DataFrame:
+    """(``__tc_rule``, every column of ``df``): each row once per listed rule it fails, from
+    a single scan of ``df``.
+
+    ``null_rules`` are (rule key, column) pairs; ``probes`` are (rule key, column, ref,
+    ref_column) membership rules whose references are proven small.  As in
+    ``shared_scan_metrics`` the references are broadcast as distinct keys, so rows are
+    neither repeated nor shuffled; a row failing several rules is emitted once per rule.
+    """
+    scan = df
+    flags = [F.when(_col(df, c).isNull(), F.lit(k)) for k, c in null_rules]
+    for j, (k, column, ref, ref_column) in enumerate(probes):
+        keys = reference_keys(ref, ref_column, column_type(df, column))
+        keys = keys.select(F.col(REF).alias(f"{REF}_{j}"), F.lit(True).alias(f"{HIT}_{j}"))
+        scan = scan.join(F.broadcast(keys), _col(df, column) == F.col(f"{REF}_{j}"), "left")
+        flags.append(F.when(F.col(f"{HIT}_{j}").isNull(), F.lit(k)))
+    return scan.select(F.explode(F.array_compact(F.array(*flags))).alias(RULE), *[_col(df, c) for c in df.columns])
+
+
 def null_check(df: DataFrame, column: str) -> DataFrame:
     """One row: total_count, error_count (NULL cells only; '' and NaN are values), error_ratio."""
     m = null_metrics(df, [column])
