@@ -104,8 +104,8 @@ class Splitter:
 
 
 def runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, bytes, document bounds) of consecutive texts of about RUN_BYTES in all."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    """(first row, bytes, bounds) of consecutive texts or binaries of about RUN_BYTES in all."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     if not len(texts):
         return
     _, offsets, data = texts.buffers()
@@ -129,3 +129,9 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
         out *= np.uint64(_SHINGLE)
         out += hashes[k : k + n]
     return mix(out)
+
+
+def pieces(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batch's rows in order, cut so that each piece holds about RUN_BYTES of text."""
+    for first, _, bounds in runs(batch.column(column)):
+        yield batch.slice(first, len(bounds) - 1)
