@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecheck.llm.components import connected_components
+from tablecheck.llm.counting import most_frequent
 from tablecheck.llm.words import Splitter, windows
 
 SHINGLE_WORDS = 5
@@ -32,7 +33,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: So many of the most repeated shingles come last in the global order.  Any value gives the
 #: same links; it bounds what is broadcast (8 bytes each).
-LAST_SHINGLES = 100_000
+LAST_SHINGLES = 400_000
 #: First shingles of a set that any set like it shares, in percent of the set.  More of them
 #: means more rows to match, and fewer sets that match by chance.
 SHARED_PERCENT = 10
@@ -77,7 +78,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
 
 def most_repeated_shingles(texts: DataFrame) -> np.ndarray:
-    """Hashes of the LAST_SHINGLES most repeated shingles, ascending.
+    """Hashes of the most repeated shingles, up to LAST_SHINGLES of them, ascending.
 
     Every document is counted.  A shingle that occurs once in all that a task counts at a
     time adds nothing; this only affects the order in which shingles are looked at.
@@ -103,14 +104,8 @@ def most_repeated_shingles(texts: DataFrame) -> np.ndarray:
             yield repeated()
 
     counted = texts.select("text").mapInArrow(count, "shingle long, copies long")
-    top = (
-        counted.groupBy("shingle")
-        .agg(F.sum("copies").alias("copies"))
-        .orderBy(F.desc("copies"), "shingle")
-        .limit(LAST_SHINGLES)
-        .select("shingle")
-        .toArrow()
-    )
+    counted = counted.groupBy("shingle").agg(F.sum("copies").alias("copies")).where("copies > 2").checkpoint()
+    top = most_frequent(counted, "copies", LAST_SHINGLES).select("shingle").toArrow()
     return np.sort(top.column("shingle").to_numpy().view(np.uint64))
 
 
@@ -248,7 +243,10 @@ def _shared_firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _whole_sets(texts: DataFrame, groups: DataFrame, wanted: DataFrame, last: np.ndarray) -> DataFrame:
-    """(set_id, shingles) of the wanted set ids, from the text of one document of each."""
+    """(set_id, shingles) of the wanted set ids, from the text of one document of each.
+
+    Rows of a repeated doc_id may add others, or the same again, which changes no link.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = Splitter()
@@ -269,7 +267,7 @@ def _whole_sets(texts: DataFrame, groups: DataFrame, wanted: DataFrame, last: np
         ids = F.broadcast(ids)
     some = texts.join(ids.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
     sets = some.select("text").mapInArrow(rows, "set_id long, shingles binary")
-    return sets.dropDuplicates(["set_id"]).join(wanted, "set_id", "left_semi")
+    return sets
 
 
 def _trie_join(placed: DataFrame, whole: DataFrame) -> DataFrame:

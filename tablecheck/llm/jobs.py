@@ -6,7 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecheck.llm import bpe, decontamination, jaccard_join, token_counts
+from tablecheck.llm import (
+    bpe,
+    decontamination,
+    jaccard_join,
+    language_id,
+    language_model,
+    line_dedup,
+    quality_classifier,
+    quality_rules,
+    token_counts,
+    toxicity,
+)
 
 #: The tokenizer file that the jobs use, in the folder that TOKENIZER_DIR names.
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -38,3 +49,34 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts_by_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents and tokens that each context limit keeps."""
     return token_counts.token_count_report(read(spark, data_dir, "documents"), tokenizer_path())
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, as its text tells."""
+    return language_id.document_languages(read(spark, data_dir, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of each document and whether the quality rules keep it."""
+    return quality_rules.judge(read(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, with one occurrence left of each group of repeated lines."""
+    return line_dedup.remove_repeated_lines(read(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability by word counts and by the language model."""
+    return language_model.score_texts(read(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict."""
+    scored = quality_classifier.score_quality(read(spark, data_dir, "documents"))
+    return scored.select("doc_id", "quality_score", "good")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, with the places of its toxic words."""
+    return toxicity.score_toxicity(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))

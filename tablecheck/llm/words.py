@@ -41,7 +41,7 @@ class Words:
     """The words of some consecutive documents.
 
     ``hashes[bounds[i]:bounds[i + 1]]`` are those of document ``first + i``; ``starts`` and
-    ``ends`` are their byte positions in ``data``.
+    ``ends`` are their byte positions in ``data``, where the document begins at ``begins[i]``.
     """
 
     first: int
@@ -50,6 +50,7 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    begins: np.ndarray
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
@@ -100,7 +101,7 @@ class Splitter:
         sums = np.zeros(n + 1, dtype=np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:n], out=sums[1:])
         hashes = mix((sums[stops] - sums[starts]) * down[starts])
-        return Words(first, np.searchsorted(starts, bounds), hashes, starts, stops, data)
+        return Words(first, np.searchsorted(starts, bounds), hashes, starts, stops, data, bounds[:-1])
 
 
 def runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
