@@ -20,6 +20,7 @@ from tablecheck.llm.words import Splitter, Words, pieces
 #: Judge: (good up to, bad from) a value, or the other way round if the first is larger.
 JUDGES: dict[str, tuple[float, float]] = {
     "symbols_per_word": (0.05, 0.2),
+    "odd_word_share": (0.05, 0.2),
     "same_word_as_before": (0.05, 0.2),
     "capital_share": (0.1, 0.3),
     "marks_per_word": (0.35, 0.8),
@@ -67,9 +68,11 @@ def votes(words: Words) -> np.ndarray:
     again = np.zeros(len(hashes), dtype=bool)
     again[1:] = hashes[1:] == hashes[:-1]
     different = [len(np.unique(hashes[a : min(b, a + 2000)])) for a, b in zip(words.bounds, words.bounds[1:])]
+    odd = np.concatenate(([0], np.cumsum(_SYMBOLS[data])))
     capitals, small = _per_byte(words, _CAPITALS[data]), _per_byte(words, _SMALL[data])
     values = {
         "symbols_per_word": _per_byte(words, _SYMBOLS[data]) / n,
+        "odd_word_share": _per_text(words, odd[words.ends] > odd[words.starts]) / n,
         "same_word_as_before": _per_text(words, again) / n,
         "capital_share": capitals / np.maximum(capitals + small, 1),
         "marks_per_word": _per_byte(words, _MARKS[data]) / n,
@@ -101,7 +104,10 @@ def trust(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
     Judges are taken to err independently.  Each looks for one kind of fault, and a bad text
     may have just one, so what a vote says of a text starts out from ON_GOOD and ON_BAD.
+    A text without votes tells nothing of the judges, and counts as good.
     """
+    silent = ~patterns.any(axis=1)
+    counts = np.where(silent, 0, counts)
     seen, total = np.eye(3)[patterns], counts.sum()  # pattern, judge, vote
     good = np.where((patterns == 2).any(axis=1), 0.05, 0.95)
     for _ in range(EM_ROUNDS):
@@ -111,7 +117,7 @@ def trust(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
             share = (votes_cast + np.array(assumed) * total / 2) / (weight.sum() + total / 2)
             odds += sign * (np.log((weight.sum() + 1) / (total + 2)) + np.einsum("pjv,jv->p", seen, np.log(share)))
         good = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-    return good
+    return np.where(silent, 1.0, good)
 
 
 def fit(documents: DataFrame) -> np.ndarray:
