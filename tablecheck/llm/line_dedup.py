@@ -3,8 +3,9 @@
 Built from Spark's own expressions and joins.  A line is lower-cased and stripped of
 punctuation.  Its words are dealt to BLOCKS blocks by their hash, and each block gets the
 SimHash of its words.  An edited word changes two blocks at most, so lines that differ in
-one word still agree on another block (the pigeonhole principle).  Lines that agree on a
-block are compared by edit distance; of each connected group one occurrence stays.
+one word still agree on another block (the pigeonhole principle).  Each line is compared with
+the first of the lines that agree with it on a block, by common words and then by edit
+distance; of each connected group one occurrence stays.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from tablecheck.session import run_folder
 LEAST_WORDS = 5
 #: Least edit similarity of two lines, in percent of the longer one's characters.
 PERCENT = 80
+#: Least share of their different words that two lines have in common, in percent.
+WORDS_PERCENT = 50
+#: Hashes of lines up to this number are broadcast (8 bytes each); more go by a shuffle.
+BROADCAST_LINES = 4_000_000
 BLOCKS = 3
 
 
@@ -96,7 +101,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     keys = marked.select("line", F.explode("blocks").alias("block")).where("block is not null")
     shared = keys.groupBy("block").agg(F.min("line").alias("first"), F.max("line").alias("last")).where("first < last")
     pairs = keys.join(shared, "block").where("line > first").select("first", "line").distinct().checkpoint()
-    wanted = pairs.select("line").union(pairs.select("first")).distinct()
+    wanted = pairs.select("line").union(pairs.select("first")).distinct().checkpoint()
+    if wanted.count() <= BROADCAST_LINES:
+        wanted = F.broadcast(wanted)
     texts = (
         lines.select(F.xxhash64("plain").alias("line"), "plain")
         .join(wanted, "line", "left_semi")
@@ -106,10 +113,13 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     )
     a, b = F.col("plain"), F.col("other")
     longest = F.greatest(F.length(a), F.length(b))
+    words, others = F.split(a, " "), F.split(b, " ")
+    shared = F.size(F.array_intersect(words, others))
     near = (
         pairs.join(texts, "line")
         .join(texts.select(F.col("line").alias("first"), F.col("plain").alias("other")), "first")
         .where(F.least(F.length(a), F.length(b)) * 100 >= longest * PERCENT)
+        .where(shared * 100 >= F.size(F.array_union(words, others)) * WORDS_PERCENT)
         .where(F.levenshtein(a, b) * 100 <= longest * (100 - PERCENT))
     )
     groups = connected_components(near, "line", "first").withColumnRenamed("node", "line")
