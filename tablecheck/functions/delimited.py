@@ -12,22 +12,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _delimiter_escape(delimiter: Column) -> Column:
-    """The delimiter as a regex escape by code point, valid inside and outside classes."""
-    return F.concat(F.lit("\\x{"), F.hex(F.ascii(delimiter)), F.lit("}"))
-
-
 def split_fields(line: Column, delimiter: Column) -> Column:
     """array<string> of the raw fields of ``line``, quotes still in place.
 
     Each field is followed by a delimiter once one is appended to the line, so one match of
-    (quoted field | run of non-delimiter, non-quote text) + delimiter is one field.  An empty
-    line is one empty field.
+    (quoted field | text up to the next delimiter) + delimiter is one field.  A quote that
+    does not wrap a whole field is ordinary text.  An empty line is one empty field.  The
+    possessive pattern never goes back, so fields may be of any length; the delimiter may have
+    several characters.
     """
-    d = _delimiter_escape(delimiter)
-    pattern = F.concat(
-        F.lit('("(?:[^"]|"")*"|[^"'), d, F.lit("]*)"), d
+    one = F.length(delimiter) == 1
+    literal = F.concat(F.lit("\\x{"), F.hex(F.ascii(delimiter)), F.lit("}"))
+    literal = F.when(one, literal).otherwise(F.concat(F.lit("\\Q"), delimiter, F.lit("\\E")))
+    plain = F.when(one, F.concat(F.lit("[^"), literal, F.lit("]*+"))).otherwise(
+        F.concat(F.lit("(?:(?!"), literal, F.lit(")[\\s\\S])*+"))
     )
+    pattern = F.concat(F.lit('("[^"]*+(?:""[^"]*+)*+"|'), plain, F.lit(")"), literal)
     return F.regexp_extract_all(F.concat(line, delimiter), pattern, F.lit(1))
 
 

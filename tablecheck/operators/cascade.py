@@ -48,7 +48,6 @@ def cascade_orphans(
     tables: dict[str, DataFrame],
     links: list[Link],
     always_kept: set[str],
-    max_rounds: int = 50,
 ) -> DataFrame:
     """(table_name, total_rows, direct_removed, cascade_removed, kept_rows) per table."""
     order = _order(list(tables), links)
@@ -79,7 +78,8 @@ def cascade_orphans(
 
     kept: dict[str, DataFrame] = {t: grouped[t] for t in order}
     counts: dict[str, int] = {}
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         changed = False
         for t in order:
             if t in always_kept:
@@ -91,8 +91,6 @@ def cascade_orphans(
                 changed = True
             counts[t] = n
             kept[t] = new
-        if not changed:
-            break
 
     rows = []
     for t in order:

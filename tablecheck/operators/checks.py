@@ -196,10 +196,16 @@ def duplicate_rows(df: DataFrame, column: str, max_broadcast: int = BROADCAST_MA
 
 
 def aligned_key(value: Column, from_type: T.DataType, to_type: T.DataType) -> Column:
-    """``value`` in ``to_type``: equal types pass, text is try-cast (bad text matches nothing)."""
+    """``value`` in ``to_type``, or NULL if that type has no equal value.
+
+    A number that would change on the way (1.5 as an integer) is not equal to any.
+    """
     if from_type == to_type:
         return value
-    return value.try_cast(to_type)
+    cast = value.try_cast(to_type)
+    if isinstance(from_type, T.NumericType) and isinstance(to_type, T.NumericType):
+        return F.when(cast.try_cast(from_type) == value, cast)
+    return cast
 
 
 def reference_keys(ref: DataFrame, ref_column: str, child_type: T.DataType) -> DataFrame:
@@ -211,11 +217,7 @@ def reference_keys(ref: DataFrame, ref_column: str, child_type: T.DataType) -> D
 
 def is_small(df: DataFrame, max_rows: int) -> bool:
     """Whether ``df`` holds at most ``max_rows`` rows (one counting job; metadata for scans)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def _broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    return F.broadcast(df) if is_small(df, max_rows) else df
+    return df.count() <= max_rows
 
 
 def membership_metrics(

@@ -204,7 +204,6 @@ def table_resolution(spark: SparkSession, source: TableSource, rules_df: DataFra
         .groupBy("name")
         .agg(F.max("c").alias("as_checked"), F.max("f").alias("as_reference"))
         .orderBy("name")
-        .limit(2 * MAX_RULES)
         .collect()
     )
     counts = []
