@@ -27,6 +27,8 @@ WORDS_PERCENT = 50
 #: Hashes of lines up to this number are broadcast (8 bytes each); more go by a shuffle.
 BROADCAST_LINES = 4_000_000
 BLOCKS = 3
+#: ASCII controls and punctuation, and the Unicode blocks of general and CJK punctuation.
+SEPARATORS = r"\t\x0B\f\r!\"#$%\&'()*+,\-./:;<=>?@\[\\\]\^_`{|}~\u00A0\u00AB\u00B7\u00BB\u2000-\u206F\u3000-\u303F"
 
 
 def _simhash(hashes: Column, width: int) -> Column:
@@ -59,23 +61,35 @@ def blocks_of(words: Column) -> Column:
     """The SimHash of each block's words, mixed with the block's number; null if it has none."""
     hashes = F.transform(words, lambda w: F.xxhash64(w))
 
-    def block(all_hashes: Column, k: int) -> Column:
-        own = F.filter(all_hashes, lambda h: F.pmod(h, F.lit(BLOCKS)) == k)
-        return F.when(F.size(own) == 0, None).otherwise(
-            F.xxhash64(F.lit(k), F.when(F.size(own) < 255, _simhash(own, 8)).otherwise(_simhash(own, 32)))
-        )
+    def dealt(h: Column) -> Column:
+        return F.array(*[F.filter(h, lambda x: F.pmod(x, F.lit(BLOCKS)) == k) for k in range(BLOCKS)])
 
-    return F.get(F.transform(F.array(hashes), lambda h: F.array(*[block(h, k) for k in range(BLOCKS)])), F.lit(0))
+    def key(own: Column, k: Column) -> Column:
+        n = F.size(own)
+        simhash = F.when(n < 31, _simhash(own, 5)).when(n < 255, _simhash(own, 8)).otherwise(_simhash(own, 32))
+        return F.when(n > 0, F.xxhash64(k, simhash))
 
+    # An argument of a function is computed once, however often the function names it.
+    return F.transform(F.get(F.transform(F.array(hashes), dealt), F.lit(0)), key)
 
-def normalised(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+
+def normalised(text: Column) -> Column:
+    """Lower-case words with one space between them; line ends stay.
+
+    A single space isn't matched, which leaves most of a text uncopied.
+    """
+    return F.regexp_replace(F.lower(text), f"[ {SEPARATORS}]{{2,}}+|[{SEPARATORS}]", " ")
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """(row, doc_id, place, plain) of every line that is long enough to be removed."""
-    lines = documents.select(_row().alias("row"), "doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    plain = lines.select("row", "doc_id", "place", normalised(F.col("line")).alias("plain"))
+    """(row, doc_id, place, plain) of every line that is long enough to be removed.
+
+    All work on a whole text is done before its lines become rows, so once for each text;
+    Spark puts a filter that repeats it before an explode that isn't an outer one.
+    """
+    texts = documents.select(_row().alias("row"), "doc_id", F.split(normalised(F.col("text")), "\n").alias("lines"))
+    lines = texts.select("row", "doc_id", F.posexplode_outer("lines").alias("place", "line"))
+    plain = lines.select("row", "doc_id", "place", F.trim("line").alias("plain"))
     return plain.where(F.length("plain") - F.length(F.replace("plain", F.lit(" "))) >= LEAST_WORDS - 1)
 
 
@@ -120,7 +134,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         .join(texts.select(F.col("line").alias("first"), F.col("plain").alias("other")), "first")
         .where(F.least(F.length(a), F.length(b)) * 100 >= longest * PERCENT)
         .where(shared * 100 >= F.size(F.array_union(words, others)) * WORDS_PERCENT)
-        .where(F.levenshtein(a, b) * 100 <= longest * (100 - PERCENT))
+        .withColumn("most_edits", F.floor(longest * (100 - PERCENT) / 100).cast("int"))
+        .where("levenshtein(plain, other, most_edits) >= 0")
     )
     groups = connected_components(near, "line", "first").withColumnRenamed("node", "line")
 
