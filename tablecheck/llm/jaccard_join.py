@@ -39,6 +39,9 @@ LAST_SHINGLES = 400_000
 SHARED_PERCENT = 10
 #: Sets that one trie holds.
 BLOCK_SETS = 128
+#: Bytes of each shingle's hash that whole sets are compared by.  Two sets of 1,000 shingles
+#: then share one by chance with a probability of about 10**-8.
+PACKED_BYTES = 6
 #: Ids up to this number are broadcast (8 bytes each); more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 #: Shingles that one task counts at a time.
@@ -131,6 +134,19 @@ def _set_id(shingles: np.ndarray) -> int:
     return int.from_bytes(blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def packed(shingles: np.ndarray) -> bytes:
+    """The highest PACKED_BYTES of each shingle, which keep the global order."""
+    return shingles.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :PACKED_BYTES].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The shingles that ``packed`` made, with zeros for the bytes left out."""
+    own = np.frombuffer(data, dtype=np.uint8).reshape(-1, PACKED_BYTES)
+    whole = np.zeros((len(own), 8), dtype=np.uint8)
+    whole[:, :PACKED_BYTES] = own
+    return whole.view(">u8").ravel().astype(np.uint64)
+
+
 def _n_first(n: int) -> int:
     """How many first shingles surely hold SHARED_PERCENT of n that a set alike has as well.
 
@@ -258,7 +274,7 @@ def _whole_sets(texts: DataFrame, groups: DataFrame, wanted: DataFrame, last: np
                 yield pa.record_batch(
                     {
                         "set_id": pa.array([_set_id(x) for x in found], pa.int64()),
-                        "shingles": pa.array([x.tobytes() for x in found], pa.binary()),
+                        "shingles": pa.array([packed(x) for x in found], pa.binary()),
                     }
                 )
 
@@ -275,7 +291,7 @@ def _trie_join(placed: DataFrame, whole: DataFrame) -> DataFrame:
 
     def join(table: pa.Table) -> pa.Table:
         ids = table.column("set_id").to_pylist()
-        sets = [np.frombuffer(x, dtype=np.uint64) for x in table.column("shingles").to_pylist()]
+        sets = [unpacked(x) for x in table.column("shingles").to_pylist()]
         found = linked_sets(sets, table.column("asks").to_pylist())
         return pa.table(
             {

@@ -81,3 +81,10 @@ def test_trie_finds_every_group_of_sets():
     expected = brute_force(rows)
     mine = [min(k for k, g in enumerate(group) if g == group[i]) for i in range(len(sets))]
     assert sorted(((i, len(sets[i]), m) for i, m in enumerate(mine)), key=str) == expected
+
+
+def test_packed_sets_keep_order_and_high_bytes():
+    shingles = np.array([0, 1 << 20, (1 << 63) + 5, (1 << 64) - 1], dtype=np.uint64)
+    kept = jaccard_join.unpacked(jaccard_join.packed(shingles))
+    assert kept.tolist() == [int(x) >> 16 << 16 for x in shingles.tolist()]
+    assert len(jaccard_join.unpacked(jaccard_join.packed(shingles[:0]))) == 0
