@@ -27,70 +27,61 @@ WORDS_PERCENT = 50
 #: Hashes of lines up to this number are broadcast (8 bytes each); more go by a shuffle.
 BROADCAST_LINES = 4_000_000
 BLOCKS = 3
+#: A SimHash has three bits for each of these sums; each bit's count takes WIDTH bits.
+SUMS = 16
+WIDTH = 21
+#: Each such stretch of a longer line has blocks of its own.
+STRETCH_WORDS = 1_000_000
 #: ASCII controls and punctuation, and the Unicode blocks of general and CJK punctuation.
 SEPARATORS = r"\t\x0B\f\r!\"#$%\&'()*+,\-./:;<=>?@\[\\\]\^_`{|}~\u00A0\u00AB\u00B7\u00BB\u2000-\u206F\u3000-\u303F"
 
 
-def _simhash(hashes: Column, width: int) -> Column:
-    """Each bit as most of the hashes have it; for fewer than 2**width - 1 hashes.
+def simhash(hashes: Column) -> Column:
+    """Aggregate: each of 3 * SUMS bits as most of a group's hashes have it.
 
-    A 64-bit number holds counts of ``width`` bits side by side.  Its highest places stay
-    free, so that no sum overflows; that leaves 64 - width bits of the hashes.
+    The bits are those from 0, from WIDTH and from 2 * WIDTH on.  One sum counts three of them
+    side by side, so a group may have 2**(WIDTH - 1) - 1 hashes at most.
     """
-    ones = sum(1 << k for k in range(0, 64 - width, width))
-    names = [f"c{k}" for k in range(width)]
-
-    def majority(a: Column) -> Column:
-        # Adding this to a count sets its highest bit if it is more than half of all.
-        lift = F.lit(ones) * ((1 << (width - 1)) - 1 - F.shiftright(a["n"], 1))
-        tops = [(a[c] + lift).bitwiseAND(F.lit(ones << (width - 1))) for c in names]
-        return reduce(Column.bitwiseOR, [F.shiftrightunsigned(x, width - 1 - k) for k, x in enumerate(tops)])
-
-    return F.aggregate(
-        hashes,
-        F.struct(*[F.lit(0).cast("long").alias(c) for c in ["n", *names]]),
-        lambda a, h: F.struct(
-            (a["n"] + 1).alias("n"),
-            *[(a[c] + F.shiftrightunsigned(h, k).bitwiseAND(F.lit(ones))).alias(c) for k, c in enumerate(names)],
-        ),
-        majority,
-    )
-
-
-def blocks_of(words: Column) -> Column:
-    """The SimHash of each block's words, mixed with the block's number; null if it has none."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
+    ones = F.lit(sum(1 << k for k in range(0, 63, WIDTH)))
+    # Adding this to a count sets its highest bit if it is more than half of all.
+    lift = ones * ((1 << (WIDTH - 1)) - 1 - F.shiftright(F.count("*"), 1))
 
-    def dealt(h: Column) -> Column:
-        return F.array(*[F.filter(h, lambda x: F.pmod(x, F.lit(BLOCKS)) == k) for k in range(BLOCKS)])
+    def majority(k: int) -> Column:
+        counts = F.sum(F.shiftrightunsigned(hashes, k).bitwiseAND(ones))
+        return F.shiftleft(F.shiftrightunsigned(counts + lift, WIDTH - 1).bitwiseAND(ones), k)
 
-    def key(own: Column, k: Column) -> Column:
-        n = F.size(own)
-        simhash = F.when(n < 31, _simhash(own, 5)).when(n < 255, _simhash(own, 8)).otherwise(_simhash(own, 32))
-        return F.when(n > 0, F.xxhash64(k, simhash))
+    return reduce(Column.bitwiseOR, [majority(k) for k in range(SUMS)])
 
-    # An argument of a function is computed once, however often the function names it.
-    return F.transform(F.get(F.transform(F.array(hashes), dealt), F.lit(0)), key)
 
+def lines_of(documents: DataFrame) -> DataFrame:
+    """(row, doc_id, place, plain, line) of every line that is long enough to be removed.
 
-def normalised(text: Column) -> Column:
-    """Lower-case words with one space between them; line ends stay.
-
-    A single space isn't matched, which leaves most of a text uncopied.
+    ``plain`` is the line in lower-case words with one space between them, ``line`` its hash.
+    Whole texts are normalised before their lines become rows, so once each; Spark would
+    repeat that in a filter which it puts before an explode that isn't an outer one.
     """
-    return F.regexp_replace(F.lower(text), f"[ {SEPARATORS}]{{2,}}+|[{SEPARATORS}]", " ")
+    texts = documents.select(
+        _row().alias("row"), "doc_id", F.regexp_replace(F.lower("text"), f"[{SEPARATORS}]+ *", " ").alias("text")
+    )
+    single = F.when(F.contains("text", F.lit("  ")), F.regexp_replace("text", "  +", " ")).otherwise(F.col("text"))
+    lines = texts.select("row", "doc_id", F.posexplode_outer(F.split(single, "\n")).alias("place", "line"))
+    plain = lines.select("row", "doc_id", "place", F.trim("line").alias("plain"))
+    long = F.length("plain") - F.length(F.replace("plain", F.lit(" "))) >= LEAST_WORDS - 1
+    return plain.where(long).withColumn("line", F.xxhash64("plain"))
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """(row, doc_id, place, plain) of every line that is long enough to be removed.
+def line_blocks(lines: DataFrame) -> DataFrame:
+    """(line, block): the SimHash of each block's words, mixed with the block's number.
 
-    All work on a whole text is done before its lines become rows, so once for each text;
-    Spark puts a filter that repeats it before an explode that isn't an outer one.
+    All lines of a document go to one partition first.  Its words can then be counted where
+    they are, and no counts are shuffled.
     """
-    texts = documents.select(_row().alias("row"), "doc_id", F.split(normalised(F.col("text")), "\n").alias("lines"))
-    lines = texts.select("row", "doc_id", F.posexplode_outer("lines").alias("place", "line"))
-    plain = lines.select("row", "doc_id", "place", F.trim("line").alias("plain"))
-    return plain.where(F.length("plain") - F.length(F.replace("plain", F.lit(" "))) >= LEAST_WORDS - 1)
+    words = lines.select("row", "place", "line", "plain").repartition("row")
+    words = words.select("row", "place", "line", F.posexplode(F.split("plain", " ")).alias("at", "word"))
+    hashed = words.select("row", "place", "line", "at", F.xxhash64("word").alias("hash"))
+    k = F.pmod("hash", F.lit(BLOCKS)) + F.expr(f"at div {STRETCH_WORDS}") * BLOCKS
+    blocks = hashed.withColumn("k", k).groupBy("row", "place", "line", "k").agg(simhash(F.col("hash")).alias("simhash"))
+    return blocks.select("line", F.xxhash64("k", "simhash").alias("block"))
 
 
 def _row() -> Column:
@@ -105,42 +96,33 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "line-dedup")
-    lines = _lines(documents)
-    marked = lines.select(
-        "row", "doc_id", "place", F.xxhash64("plain").alias("line"), blocks_of(F.split("plain", " ")).alias("blocks")
-    )
-    marked.write.parquet(f"{folder}/lines")
-    marked = spark.read.schema(marked.schema).parquet(f"{folder}/lines")
+    found = lines_of(documents)
+    found.write.parquet(f"{folder}/lines")
+    lines = spark.read.schema(found.schema).parquet(f"{folder}/lines")
 
-    keys = marked.select("line", F.explode("blocks").alias("block")).where("block is not null")
+    keys = line_blocks(lines).checkpoint()
     shared = keys.groupBy("block").agg(F.min("line").alias("first"), F.max("line").alias("last")).where("first < last")
     pairs = keys.join(shared, "block").where("line > first").select("first", "line").distinct().checkpoint()
     wanted = pairs.select("line").union(pairs.select("first")).distinct().checkpoint()
     if wanted.count() <= BROADCAST_LINES:
         wanted = F.broadcast(wanted)
-    texts = (
-        lines.select(F.xxhash64("plain").alias("line"), "plain")
-        .join(wanted, "line", "left_semi")
-        .groupBy("line")
-        .agg(F.min("plain").alias("plain"))
-        .checkpoint()
-    )
+    texts = lines.select("line", "plain").join(wanted, "line", "left_semi").dropDuplicates(["line"]).checkpoint()
     a, b = F.col("plain"), F.col("other")
     longest = F.greatest(F.length(a), F.length(b))
     words, others = F.split(a, " "), F.split(b, " ")
-    shared = F.size(F.array_intersect(words, others))
+    common = F.size(F.array_intersect(words, others))
     near = (
         pairs.join(texts, "line")
         .join(texts.select(F.col("line").alias("first"), F.col("plain").alias("other")), "first")
         .where(F.least(F.length(a), F.length(b)) * 100 >= longest * PERCENT)
-        .where(shared * 100 >= F.size(F.array_union(words, others)) * WORDS_PERCENT)
+        .where(common * 100 >= F.size(F.array_union(words, others)) * WORDS_PERCENT)
         .withColumn("most_edits", F.floor(longest * (100 - PERCENT) / 100).cast("int"))
         .where("levenshtein(plain, other, most_edits) >= 0")
     )
     groups = connected_components(near, "line", "first").withColumnRenamed("node", "line")
 
     place = F.struct("doc_id", "row", "place")
-    grouped = marked.select("row", "doc_id", "place", "line").join(groups, "line", "left")
+    grouped = lines.select("row", "doc_id", "place", "line").join(groups, "line", "left")
     grouped = grouped.select("row", "doc_id", "place", F.coalesce("component", "line").alias("group"))
     several = grouped.groupBy("group").agg(F.min(place).alias("stays"), F.max(place).alias("last")).where("stays < last")
     return (

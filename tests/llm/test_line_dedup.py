@@ -36,12 +36,11 @@ def test_one_occurrence_of_each_group_stays(spark):
 
 
 def test_simhash_takes_the_majority_of_each_bit(spark):
-    hashes = [0x0F, 0x35, -1, 1 << 62, -(1 << 63) + 5]
-    bits = sum((sum(h >> k & 1 for h in hashes) > 2) << k for k in range(64))
-    table = spark.createDataFrame([(hashes,)], "h array<long>")
-    for width in (8, 32):
-        found = table.select(line_dedup._simhash(F.col("h"), width)).first()[0]
-        assert found == bits % (1 << (64 - width))
+    for hashes in ([0x0F, 0x35, -1, 1 << 62, -(1 << 63) + 5], [0x0F, 0x35], [-1] * 300 + [7] * 299, [12345678901234567]):
+        places = [k + first for k in range(line_dedup.SUMS) for first in range(0, 63, line_dedup.WIDTH)]
+        bits = sum((sum(h >> k & 1 for h in hashes) * 2 > len(hashes)) << k for k in places)
+        table = spark.createDataFrame([(h,) for h in hashes], "h long").repartition(3)
+        assert table.agg(line_dedup.simhash(F.col("h"))).first()[0] == bits
 
 
 def test_very_long_line_and_empty_table(spark):
