@@ -24,7 +24,7 @@ LEAST_WORDS = 5
 PERCENT = 80
 #: Least share of their different words that two lines have in common, in percent.
 WORDS_PERCENT = 50
-#: Hashes of lines up to this number are broadcast (8 bytes each); more go by a shuffle.
+#: Up to this number of rows of one or two hashes are broadcast; more go by a shuffle.
 BROADCAST_LINES = 4_000_000
 BLOCKS = 3
 #: A SimHash has three bits for each of these sums; each bit's count takes WIDTH bits.
@@ -84,6 +84,16 @@ def line_blocks(lines: DataFrame) -> DataFrame:
     return blocks.select("line", F.xxhash64("k", "simhash").alias("block"))
 
 
+def _stored(table: DataFrame, path: str) -> DataFrame:
+    """The table, written and read again."""
+    table.write.option("compression", "zstd").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def _broadcast_if_few(hashes: DataFrame) -> DataFrame:
+    return F.broadcast(hashes) if hashes.count() <= BROADCAST_LINES else hashes
+
+
 def _row() -> Column:
     return F.xxhash64("doc_id", "text")
 
@@ -94,18 +104,13 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     The occurrence with the smallest doc_id, then the first in its text, is the one that
     stays.  ``row`` is a hash of doc_id and text.
     """
-    spark = documents.sparkSession
-    folder = run_folder(spark, "line-dedup")
-    found = lines_of(documents)
-    found.write.parquet(f"{folder}/lines")
-    lines = spark.read.schema(found.schema).parquet(f"{folder}/lines")
-
-    keys = line_blocks(lines).checkpoint()
-    shared = keys.groupBy("block").agg(F.min("line").alias("first"), F.max("line").alias("last")).where("first < last")
+    folder = run_folder(documents.sparkSession, "line-dedup")
+    lines = _stored(lines_of(documents), f"{folder}/lines")
+    keys = _stored(line_blocks(lines), f"{folder}/blocks")
+    firsts = keys.groupBy("block").agg(F.min("line").alias("first"), F.max("line").alias("last"))
+    shared = _broadcast_if_few(firsts.where("first < last").select("block", "first").checkpoint())
     pairs = keys.join(shared, "block").where("line > first").select("first", "line").distinct().checkpoint()
-    wanted = pairs.select("line").union(pairs.select("first")).distinct().checkpoint()
-    if wanted.count() <= BROADCAST_LINES:
-        wanted = F.broadcast(wanted)
+    wanted = _broadcast_if_few(pairs.select("line").union(pairs.select("first")).distinct().checkpoint())
     texts = lines.select("line", "plain").join(wanted, "line", "left_semi").dropDuplicates(["line"]).checkpoint()
     a, b = F.col("plain"), F.col("other")
     longest = F.greatest(F.length(a), F.length(b))
@@ -124,7 +129,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "row", "place")
     grouped = lines.select("row", "doc_id", "place", "line").join(groups, "line", "left")
     grouped = grouped.select("row", "doc_id", "place", F.coalesce("component", "line").alias("group"))
-    several = grouped.groupBy("group").agg(F.min(place).alias("stays"), F.max(place).alias("last")).where("stays < last")
+    several = grouped.groupBy("group").agg(F.min(place).alias("stays"), F.count("*").alias("n")).where("n > 1")
     return (
         grouped.join(several.select("group", "stays"), "group")
         .where(place != F.col("stays"))
