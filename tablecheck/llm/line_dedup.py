@@ -90,8 +90,10 @@ def _stored(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def _broadcast_if_few(hashes: DataFrame) -> DataFrame:
-    return F.broadcast(hashes) if hashes.count() <= BROADCAST_LINES else hashes
+def _broadcast_if_few(table: DataFrame, numbers: Column | None = None) -> DataFrame:
+    """Marked for broadcast if it is small: by its rows, or by the numbers that each row holds."""
+    size = table.agg(F.count("*") if numbers is None else F.sum(numbers)).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_LINES else table
 
 
 def _row() -> Column:
@@ -146,7 +148,8 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     treated alike, as one document.
     """
     columns = [c for c in documents.columns if c != "n_removed"]
-    gone = repeated_lines(documents).withColumnsRenamed({"row": "__row", "places": "__places"})
+    gone = repeated_lines(documents).withColumnsRenamed({"row": "__row", "places": "__places"}).checkpoint()
+    gone = _broadcast_if_few(gone, F.size("__places") + 4)
     kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("__places", i))
     text = F.when(F.col("__places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return documents.select(*columns, _row().alias("__row")).join(gone, "__row", "left").select(
