@@ -1,11 +1,15 @@
 """Removes lines that repeat, exactly or nearly, anywhere in the corpus.
 
 Built from Spark's own expressions and joins.  A line is lower-cased and stripped of
-punctuation.  Its words are dealt to BLOCKS blocks by their hash, and each block gets the
-SimHash of its words.  An edited word changes two blocks at most, so lines that differ in
-one word still agree on another block (the pigeonhole principle).  Each line is compared with
-the first of the lines that agree with it on a block, by common words and then by edit
-distance; of each connected group one occurrence stays.
+punctuation.  Two lines may be equal or nearly equal.  They are compared if they agree on one of their blocks:
+
+* The words of a line are dealt to BLOCKS groups by their hash.  The SimHash of a group's words
+  and one min-hash of the line are a block.  An edited word changes two groups at most.
+* SIDE**2 min-hashes each pick one word of the line, long words more often.  They form a square,
+  and each row, column and diagonal of SIDE min-hashes is a block.  Any two min-hashes share
+  just one block, so lines that agree on ten of the sixteen surely share a whole one.
+
+Edit distance decides.  Of each connected group of lines one occurrence stays.
 """
 
 from __future__ import annotations
@@ -22,11 +26,14 @@ from tablecheck.session import run_folder
 LEAST_WORDS = 5
 #: Least edit similarity of two lines, in percent of the longer one's characters.
 PERCENT = 80
-#: Least share of their different words that two lines have in common, in percent.
-WORDS_PERCENT = 50
+#: Least share of their different words that two lines have in common, in percent.  Lines that
+#: are alike have far more; this only saves edit distances of lines that met by chance.
+WORDS_PERCENT = 25
 #: Up to this number of rows of one or two hashes are broadcast; more go by a shuffle.
 BROADCAST_LINES = 4_000_000
 BLOCKS = 3
+#: Min-hashes of each row of the square; the diagonals below are those of a square of four.
+SIDE = 4
 #: A SimHash has three bits for each of these sums; each bit's count takes WIDTH bits.
 SUMS = 16
 WIDTH = 21
@@ -34,6 +41,8 @@ WIDTH = 21
 STRETCH_WORDS = 1_000_000
 #: ASCII controls and punctuation, and the Unicode blocks of general and CJK punctuation.
 SEPARATORS = r"\t\x0B\f\r!\"#$%\&'()*+,\-./:;<=>?@\[\\\]\^_`{|}~\u00A0\u00AB\u00B7\u00BB\u2000-\u206F\u3000-\u303F"
+#: Two letters in a row of scripts that put no spaces between words, from Thai to Chinese.
+UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u9FFF\uF900-\uFAFF])(?=([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u9FFF\uF900-\uFAFF]))"
 
 
 def simhash(hashes: Column) -> Column:
@@ -53,6 +62,20 @@ def simhash(hashes: Column) -> Column:
     return reduce(Column.bitwiseOR, [majority(k) for k in range(SUMS)])
 
 
+def square_lines() -> list[list[int]]:
+    """The rows, columns and diagonals of the square: any two of its places are on one of them."""
+    places = range(SIDE)
+    # Products in the field of four elements, whose sums are exclusive ors.
+    products = [[0, 0, 0, 0], [0, 1, 2, 3], [0, 2, 3, 1], [0, 3, 1, 2]]
+    rows = [[x * SIDE + y for y in places] for x in places]
+    return rows + [[x * SIDE + (by[x] ^ first) for x in places] for by in products for first in places]
+
+
+def words_of(plain: Column) -> Column:
+    """The words of a line; where a script puts no spaces between them, all pairs of letters."""
+    return F.split(F.regexp_replace(plain, UNSPACED, "$1$2 "), " ")
+
+
 def lines_of(documents: DataFrame) -> DataFrame:
     """(row, doc_id, place, plain, line) of every line that is long enough to be removed.
 
@@ -66,22 +89,33 @@ def lines_of(documents: DataFrame) -> DataFrame:
     single = F.when(F.contains("text", F.lit("  ")), F.regexp_replace("text", "  +", " ")).otherwise(F.col("text"))
     lines = texts.select("row", "doc_id", F.posexplode_outer(F.split(single, "\n")).alias("place", "line"))
     plain = lines.select("row", "doc_id", "place", F.trim("line").alias("plain"))
-    long = F.length("plain") - F.length(F.replace("plain", F.lit(" "))) >= LEAST_WORDS - 1
-    return plain.where(long).withColumn("line", F.xxhash64("plain"))
+    return plain.where(F.size(words_of(F.col("plain"))) >= LEAST_WORDS).withColumn("line", F.xxhash64("plain"))
 
 
 def line_blocks(lines: DataFrame) -> DataFrame:
-    """(line, block): the SimHash of each block's words, mixed with the block's number.
+    """(line, chars, blocks) of the lines with LEAST_WORDS words: hashes of all their blocks.
 
     All lines of a document go to one partition first.  Its words can then be counted where
     they are, and no counts are shuffled.
     """
-    words = lines.select("row", "place", "line", "plain").repartition("row")
-    words = words.select("row", "place", "line", F.posexplode(F.split("plain", " ")).alias("at", "word"))
-    hashed = words.select("row", "place", "line", "at", F.xxhash64("word").alias("hash"))
+    split = lines.select("row", "place", "line", "plain").repartition("row").withColumn("words", words_of(F.col("plain")))
+    split = split.where(F.size("words") >= LEAST_WORDS).withColumn("chars", F.length("plain"))
+    words = split.select("row", "place", "line", "chars", F.posexplode("words").alias("at", "word"))
+    hashed = words.select(
+        "row", "place", "line", "chars", "at", F.xxhash64("word").alias("hash"), (1 / (F.length("word") + 1)).alias("lift")
+    )
     k = F.pmod("hash", F.lit(BLOCKS)) + F.expr(f"at div {STRETCH_WORDS}") * BLOCKS
-    blocks = hashed.withColumn("k", k).groupBy("row", "place", "line", "k").agg(simhash(F.col("hash")).alias("simhash"))
-    return blocks.select("line", F.xxhash64("k", "simhash").alias("block"))
+    # A long word's hashes are made smaller, so that it is more often the one picked.
+    picks = [F.min(F.shiftrightunsigned(F.xxhash64("hash", F.lit(i)), 12) * F.col("lift")).alias(f"m{i}") for i in range(SIDE**2)]
+    own = ("row", "place", "line", "chars")
+    groups = hashed.withColumn("k", k).groupBy(*own, "k").agg(simhash(F.col("hash")).alias("simhash"), *picks)
+    whole = groups.groupBy(*own).agg(
+        F.collect_list(F.xxhash64("k", "simhash")).alias("hashes"), *[F.min(f"m{i}").alias(f"m{i}") for i in range(SIDE**2)]
+    )
+    squares = [F.xxhash64(F.lit(-1 - n), *[f"m{i}" for i in some]) for n, some in enumerate(square_lines())]
+    # A group may hold a single common word, so its hash alone would gather unlike lines.
+    groups = F.transform("hashes", lambda h: F.xxhash64(h, "m0"))
+    return whole.select("line", "chars", F.concat(groups, F.array(*squares)).alias("blocks"))
 
 
 def _stored(table: DataFrame, path: str) -> DataFrame:
@@ -100,33 +134,71 @@ def _row() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def repeated_lines(documents: DataFrame) -> DataFrame:
-    """(row, places): the positions of each document's lines that occur elsewhere before.
+def alike_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Links (line, other) that connect all lines alike that share a block.
 
-    The occurrence with the smallest doc_id, then the first in its text, is the one that
-    stays.  ``row`` is a hash of doc_id and text.
+    Each line is first compared with the smallest line of all its blocks.  Lines that this does
+    not connect to the smallest one of a block are then compared with all others there, so a
+    block of many copies needs few comparisons and no two lines alike stay apart.
     """
-    folder = run_folder(documents.sparkSession, "line-dedup")
-    lines = _stored(lines_of(documents), f"{folder}/lines")
-    keys = _stored(line_blocks(lines), f"{folder}/blocks")
+    keys = blocks.select("line", "chars", F.explode("blocks").alias("block"))
     firsts = keys.groupBy("block").agg(F.min("line").alias("first"), F.max("line").alias("last"))
     shared = _broadcast_if_few(firsts.where("first < last").select("block", "first").checkpoint())
-    pairs = keys.join(shared, "block").where("line > first").select("first", "line").distinct().checkpoint()
-    wanted = _broadcast_if_few(pairs.select("line").union(pairs.select("first")).distinct().checkpoint())
-    texts = lines.select("line", "plain").join(wanted, "line", "left_semi").dropDuplicates(["line"]).checkpoint()
-    a, b = F.col("plain"), F.col("other")
+    members = keys.join(shared, "block").distinct().checkpoint()
+    found = _alike(lines, members.groupBy("line").agg(F.min("first").alias("other")).where("line > other")).checkpoint()
+
+    names = _broadcast_if_few(connected_components(found).checkpoint())
+    named = (
+        members.join(names.withColumnsRenamed({"node": "line", "component": "own"}), "line", "left")
+        .join(names.withColumnsRenamed({"node": "first", "component": "main"}), "first", "left")
+        .select("block", "line", "chars", F.coalesce("own", "line").alias("own"), F.coalesce("main", "first").alias("main"), "first")
+        .checkpoint()
+    )
+    apart = named.where("own <> main").select("block", "line", "chars", "own")
+    others = named.select(
+        "block",
+        F.col("line").alias("other"),
+        F.col("chars").alias("length"),
+        F.col("own").alias("group"),
+        (F.col("own") != F.col("main")).alias("apart"),
+    )
+    like = F.least("chars", "length") * 100 >= F.greatest("chars", "length") * PERCENT
+    met = apart.join(others, "block").where("own <> group and (not apart or line > other)").where(like)
+    pairs = met.select(F.greatest("line", "other").alias("line"), F.least("line", "other").alias("other")).distinct()
+    return found.unionByName(_alike(lines, pairs))
+
+
+def _alike(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (line, other) whose texts are alike, as ``a`` and ``b``."""
+    pairs = pairs.checkpoint()
+    wanted = _broadcast_if_few(pairs.select("line").union(pairs.select("other")).distinct().checkpoint())
+    texts = lines.select("line", "plain").join(wanted, "line", "left_semi").dropDuplicates(["line"])
+    texts = texts.withColumn("n", F.size(F.array_distinct(words_of(F.col("plain"))))).checkpoint()
+    a, b = F.col("plain"), F.col("second")
     longest = F.greatest(F.length(a), F.length(b))
-    words, others = F.split(a, " "), F.split(b, " ")
-    common = F.size(F.array_intersect(words, others))
-    near = (
+    common = F.size(F.array_intersect(words_of(a), words_of(b)))
+    return (
         pairs.join(texts, "line")
-        .join(texts.select(F.col("line").alias("first"), F.col("plain").alias("other")), "first")
+        .join(texts.select(F.col("line").alias("other"), F.col("plain").alias("second"), F.col("n").alias("m")), "other")
         .where(F.least(F.length(a), F.length(b)) * 100 >= longest * PERCENT)
-        .where(common * 100 >= F.size(F.array_union(words, others)) * WORDS_PERCENT)
+        .where(common * (100 + WORDS_PERCENT) >= (F.col("n") + F.col("m")) * WORDS_PERCENT)
         .withColumn("most_edits", F.floor(longest * (100 - PERCENT) / 100).cast("int"))
-        .where("levenshtein(plain, other, most_edits) >= 0")
+        # Most copies differ little, which a low limit finds in a fraction of the time.
+        .where("levenshtein(plain, second, cast(most_edits div 16 as int)) >= 0 or levenshtein(plain, second, most_edits) >= 0")
+        .select(F.col("line").alias("a"), F.col("other").alias("b"))
     )
-    groups = connected_components(near, "line", "first").withColumnRenamed("node", "line")
+
+
+def repeated_lines(documents: DataFrame) -> DataFrame:
+    """(row, places): the positions of each document's lines that occur elsewhere before.
+
+    The occurrence with the smallest doc_id, then the first in its text, is the one that
+    stays.  ``row`` is a hash of doc_id and text.
+    """
+    folder = run_folder(documents.sparkSession, "line-dedup")
+    lines = _stored(lines_of(documents), f"{folder}/lines")
+    near = alike_lines(lines, _stored(line_blocks(lines), f"{folder}/blocks"))
+    groups = connected_components(near).withColumnRenamed("node", "line")
 
     place = F.struct("doc_id", "row", "place")
     grouped = lines.select("row", "doc_id", "place", "line").join(groups, "line", "left")
@@ -143,8 +215,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents without lines that occur elsewhere before, and ``n_removed`` for each.
 
-    All rows and columns stay; only ``text`` changes.  Lines of fewer than LEAST_WORDS words
-    always stay, as do null and empty texts.  Rows that repeat a doc_id and its text are
+    All rows and columns stay; only ``text`` changes.  Lines of fewer than LEAST_WORDS words always
+    stay, as do null and empty texts.  Rows that repeat a doc_id and its text are
     treated alike, as one document.
     """
     columns = [c for c in documents.columns if c != "n_removed"]

@@ -1,5 +1,7 @@
 """Line deduplication on small made-up texts."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from tablecheck.llm import line_dedup
@@ -35,6 +37,33 @@ def test_one_occurrence_of_each_group_stays(spark):
     )
 
 
+def test_lines_with_several_edited_words_are_found(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(3000)]
+    rows = []
+    for edits in (2, 3, 4, 5):
+        for _ in range(60):
+            line = rng.choices(words, k=6 * edits)
+            near = list(line)
+            for at in rng.sample(range(len(line)), edits):
+                near[at] = rng.choice(words)
+            a, b = " ".join(line), " ".join(near)
+            rows += [(len(rows), a), (len(rows) + 1, b)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    both = docs.alias("a").join(docs.alias("b"), F.expr("a.doc_id < b.doc_id and levenshtein(a.text, b.text) * 5 <= greatest(length(a.text), length(b.text))"))
+    alike = {r[0] for r in both.select("b.doc_id").collect()}
+    removed = {d for d, _, n in clean(spark, rows) if n}
+    assert len(alike) > 150 and removed <= alike
+    assert len(removed) >= 0.97 * len(alike)
+
+
+def test_alike_lines_meet_though_the_first_of_their_block_is_unlike(spark):
+    lines = {1: "a b c d e one two three four five", 2: "z y x w v six seven eight nine ten", 3: "z y x w v six seven eight nine tin"}
+    table = spark.createDataFrame(list(lines.items()), "line long, plain string")
+    blocks = spark.createDataFrame([(k, len(t), [7]) for k, t in lines.items()], "line long, chars int, blocks array<long>")
+    assert [tuple(r) for r in line_dedup.alike_lines(table, blocks).collect()] == [(3, 2)]
+
+
 def test_simhash_takes_the_majority_of_each_bit(spark):
     for hashes in ([0x0F, 0x35, -1, 1 << 62, -(1 << 63) + 5], [0x0F, 0x35], [-1] * 300 + [7] * 299, [12345678901234567]):
         places = [k + first for k in range(line_dedup.SUMS) for first in range(0, 63, line_dedup.WIDTH)]
