@@ -1,7 +1,8 @@
 """Removes lines that repeat, exactly or nearly, anywhere in the corpus.
 
 Built from Spark's own expressions and joins.  A line is lower-cased and stripped of
-punctuation.  Two lines may be equal or nearly equal.  They are compared if they agree on one of their blocks:
+punctuation.  Lines that are then equal repeat, however short they are.  Two longer lines may
+also be nearly equal.  They are compared if they agree on one of their blocks:
 
 * The words of a line are dealt to BLOCKS groups by their hash.  The SimHash of a group's words
   and one min-hash of the line are a block.  An edited word changes two groups at most.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from tablecheck.llm.components import connected_components
 from tablecheck.session import run_folder
 
-#: Shorter lines are never removed.
+#: Shorter lines repeat only if they are equal.
 LEAST_WORDS = 5
 #: Least edit similarity of two lines, in percent of the longer one's characters.
 PERCENT = 80
@@ -77,7 +78,7 @@ def words_of(plain: Column) -> Column:
 
 
 def lines_of(documents: DataFrame) -> DataFrame:
-    """(row, doc_id, place, plain, line) of every line that is long enough to be removed.
+    """(row, doc_id, place, plain, line) of every line that has a word.
 
     ``plain`` is the line in lower-case words with one space between them, ``line`` its hash.
     Whole texts are normalised before their lines become rows, so once each; Spark would
@@ -89,7 +90,7 @@ def lines_of(documents: DataFrame) -> DataFrame:
     single = F.when(F.contains("text", F.lit("  ")), F.regexp_replace("text", "  +", " ")).otherwise(F.col("text"))
     lines = texts.select("row", "doc_id", F.posexplode_outer(F.split(single, "\n")).alias("place", "line"))
     plain = lines.select("row", "doc_id", "place", F.trim("line").alias("plain"))
-    return plain.where(F.size(words_of(F.col("plain"))) >= LEAST_WORDS).withColumn("line", F.xxhash64("plain"))
+    return plain.where("plain <> ''").withColumn("line", F.xxhash64("plain"))
 
 
 def line_blocks(lines: DataFrame) -> DataFrame:
@@ -215,7 +216,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents without lines that occur elsewhere before, and ``n_removed`` for each.
 
-    All rows and columns stay; only ``text`` changes.  Lines of fewer than LEAST_WORDS words always
+    All rows and columns stay; only ``text`` changes.  Lines without a word always
     stay, as do null and empty texts.  Rows that repeat a doc_id and its text are
     treated alike, as one document.
     """

@@ -27,7 +27,7 @@ def test_one_occurrence_of_each_group_stays(spark):
     assert clean(spark, rows) == sorted(
         [
             (1, rows[0][1], 0),
-            (2, "short line\nsomething else that only document two says", 1),
+            (2, "something else that only document two says", 2),
             (3, "", 2),
             (4, None, 0),
             (5, "", 0),
@@ -64,6 +64,12 @@ def test_alike_lines_meet_though_the_first_of_their_block_is_unlike(spark):
     assert [tuple(r) for r in line_dedup.alike_lines(table, blocks).collect()] == [(3, 2)]
 
 
+def test_short_lines_and_scripts_without_spaces(spark):
+    chinese = "我们在河边的老房子里住了很多年每天早上都能听见鸟叫"
+    rows = [(1, f"Read more\n---\n{chinese}"), (2, f"read more!\n---\n{chinese}"), (3, chinese.replace("老", "新")), (4, "Read less")]
+    assert clean(spark, rows) == [(1, rows[0][1], 0), (2, "---", 2), (3, "", 1), (4, "Read less", 0)]
+
+
 def test_simhash_takes_the_majority_of_each_bit(spark):
     for hashes in ([0x0F, 0x35, -1, 1 << 62, -(1 << 63) + 5], [0x0F, 0x35], [-1] * 300 + [7] * 299, [12345678901234567]):
         places = [k + first for k in range(line_dedup.SUMS) for first in range(0, 63, line_dedup.WIDTH)]
