@@ -29,6 +29,8 @@ JUDGES: dict[str, tuple[float, float]] = {
 }
 #: Texts with fewer words get no votes but one for good: there is too little to judge.
 LEAST_WORDS = 20
+#: Different words are counted in each run of so many, as their share falls with length.
+WINDOW_WORDS = 2_000
 FEATURES = 1 << 11
 #: Texts that the linear scorer is fitted to, about.
 FITTED_TEXTS = 6_000
@@ -67,7 +69,10 @@ def votes(words: Words) -> np.ndarray:
     n = np.maximum(np.diff(words.bounds), 1)
     again = np.zeros(len(hashes), dtype=bool)
     again[1:] = hashes[1:] == hashes[:-1]
-    different = [len(np.unique(hashes[a : min(b, a + 2000)])) for a, b in zip(words.bounds, words.bounds[1:])]
+    different = [
+        sum(len(np.unique(hashes[k : min(b, k + WINDOW_WORDS)])) for k in range(a, b, WINDOW_WORDS))
+        for a, b in zip(words.bounds, words.bounds[1:])
+    ]
     odd = np.concatenate(([0], np.cumsum(_SYMBOLS[data])))
     capitals, small = _per_byte(words, _CAPITALS[data]), _per_byte(words, _SMALL[data])
     values = {
@@ -77,7 +82,7 @@ def votes(words: Words) -> np.ndarray:
         "capital_share": capitals / np.maximum(capitals + small, 1),
         "marks_per_word": _per_byte(words, _MARKS[data]) / n,
         "bytes_per_word": _per_text(words, words.ends - words.starts) / n,
-        "different_word_share": np.array(different) / np.minimum(n, 2000),
+        "different_word_share": np.array(different) / n,
     }
     columns = []
     for name, (good, bad) in JUDGES.items():
