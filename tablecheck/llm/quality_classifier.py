@@ -27,8 +27,9 @@ JUDGES: dict[str, tuple[float, float]] = {
     "bytes_per_word": (9.0, 13.0),
     "different_word_share": (0.35, 0.15),
 }
-#: Texts with fewer words get no votes but one for good: there is too little to judge.
+#: In texts with fewer words than LEAST_WORDS only these judges vote; the others need more.
 LEAST_WORDS = 20
+SHORT_TEXT_JUDGES = ("symbols_per_word", "odd_word_share", "same_word_as_before")
 #: Different words are counted in each run of so many, as their share falls with length.
 WINDOW_WORDS = 2_000
 FEATURES = 1 << 11
@@ -64,7 +65,7 @@ _CAPITALS, _SMALL = _table("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), _table("abcdefghijklmn
 
 
 def votes(words: Words) -> np.ndarray:
-    """A row for each text, a column for each judge: 1 good, 2 bad, 0 no opinion."""
+    """A row for each text, a column for each judge: 1 good, 2 bad, 0 no opinion, 3 not asked."""
     hashes, data = words.hashes, words.data
     n = np.maximum(np.diff(words.bounds), 1)
     again = np.zeros(len(hashes), dtype=bool)
@@ -90,7 +91,9 @@ def votes(words: Words) -> np.ndarray:
         value = values[name] * sign
         columns.append(np.where(value <= good * sign, 1, np.where(value >= bad * sign, 2, 0)))
     out = np.stack(columns, axis=1)
-    out[np.diff(words.bounds) < LEAST_WORDS] = 0
+    sizes = np.diff(words.bounds)
+    out[np.ix_(sizes < LEAST_WORDS, [name not in SHORT_TEXT_JUDGES for name in JUDGES])] = 3
+    out[sizes == 0] = 0
     return out
 
 
@@ -113,13 +116,13 @@ def trust(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """
     silent = ~patterns.any(axis=1)
     counts = np.where(silent, 0, counts)
-    seen, total = np.eye(3)[patterns], counts.sum()  # pattern, judge, vote
+    seen, total = np.eye(4)[patterns][..., :3], counts.sum()  # pattern, judge, vote
     good = np.where((patterns == 2).any(axis=1), 0.05, 0.95)
     for _ in range(EM_ROUNDS):
         odds = np.zeros(len(patterns))
         for weight, assumed, sign in ((good * counts, ON_GOOD, 1), ((1 - good) * counts, ON_BAD, -1)):
             votes_cast = np.einsum("p,pjv->jv", weight, seen)
-            share = (votes_cast + np.array(assumed) * total / 2) / (weight.sum() + total / 2)
+            share = (votes_cast + np.array(assumed) * total / 2) / (votes_cast.sum(axis=1, keepdims=True) + total / 2)
             odds += sign * (np.log((weight.sum() + 1) / (total + 2)) + np.einsum("pjv,jv->p", seen, np.log(share)))
         good = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return np.where(silent, 1.0, good)
@@ -137,14 +140,14 @@ def fit(documents: DataFrame) -> np.ndarray:
         splitter = Splitter(lower=False)
         for batch in batches:
             for words in splitter.split(batch.column("text")):
-                patterns, counts = np.unique(votes(words) @ 3 ** np.arange(len(JUDGES)), return_counts=True)
+                patterns, counts = np.unique(votes(words) @ 4 ** np.arange(len(JUDGES)), return_counts=True)
                 yield pa.record_batch({"pattern": patterns, "n": counts})
 
     rows = texts.mapInArrow(vote, "pattern long, n long").groupBy("pattern").agg(F.sum("n")).collect()
     if not rows:
         return np.zeros(FEATURES + 1)
     codes, counts = np.array(sorted((r[0], r[1]) for r in rows)).T
-    patterns = codes[:, None] // 3 ** np.arange(len(JUDGES)) % 3
+    patterns = codes[:, None] // 4 ** np.arange(len(JUDGES)) % 4
     good, doubted = trust(patterns, counts), (patterns == 2).any(axis=1)
     wanted = np.where(doubted, FITTED_TEXTS / 2 / max(1, counts[doubted].sum()), FITTED_TEXTS / 2 / max(1, counts[~doubted].sum()))
 
@@ -152,7 +155,7 @@ def fit(documents: DataFrame) -> np.ndarray:
         splitter = Splitter(lower=False)
         for batch in batches:
             for words in splitter.split(batch.column("text")):
-                at = np.searchsorted(codes, votes(words) @ 3 ** np.arange(len(JUDGES)))
+                at = np.searchsorted(codes, votes(words) @ 4 ** np.arange(len(JUDGES)))
                 place = (batch.column("row").slice(words.first, len(words)).to_numpy() % 1_000_003) / 1_000_003
                 drawn = np.flatnonzero(place < wanted[at])
                 if len(drawn):
@@ -180,8 +183,8 @@ def _chance(x: np.ndarray) -> np.ndarray:
 def score_quality(documents: DataFrame) -> DataFrame:
     """All columns of ``documents`` with ``quality_score`` (0 to 1) and ``good``.
 
-    Learns from the same texts.  A text that is null or has fewer than LEAST_WORDS words
-    scores 1: nothing speaks against it.  Columns of these two names are replaced.
+    Learns from the same texts.  A text that is null or has no word scores 1:
+    nothing speaks against it.  Columns of these two names are replaced.
     """
     documents = documents.drop("quality_score", "good")
     shared = documents.sparkSession.sparkContext.broadcast(fit(documents))
@@ -193,7 +196,7 @@ def score_quality(documents: DataFrame) -> DataFrame:
             for piece in pieces(batch):
                 for words in splitter.split(piece.column("text")):
                     scores = _chance(letter_pairs(words) @ weights[:-1] + weights[-1]).astype(np.float64)
-                    scores[np.diff(words.bounds) < LEAST_WORDS] = 1.0
+                    scores[np.diff(words.bounds) == 0] = 1.0
                     part = piece.slice(words.first, len(words))
                     yield pa.record_batch([*part.columns, pa.array(scores)], names=[*names, "quality_score"])
 
