@@ -21,13 +21,11 @@ from tablecheck.llm.words import pieces
 
 #: N-grams are told apart by so many bits of their hash.
 GRAM_BITS = 14
-#: Landmarks taken of each language.
-LANDMARKS = 24
+#: Landmarks taken of each language, and of all together unless there are more languages.
+LANDMARKS, ALL_LANDMARKS = 24, 2_400
 #: Labelled texts of each language that the regression is fitted to.
 FITTED_TEXTS = 400
 RIDGE = 1e-3
-#: Languages that are learned: the most frequent ones.
-MAX_LANGUAGES = 100
 #: What a text without a letter gets.
 UNKNOWN = "und"
 
@@ -72,36 +70,32 @@ def fit(labelled: DataFrame) -> LanguageModel:
     """Learn from columns text and lang.
 
     Rows without a language or without a letter are left out.  The model is fitted to
-    FITTED_TEXTS texts of each language, chosen by a hash of the text, and the first
-    LANDMARKS of them are its landmarks.
+    FITTED_TEXTS texts of every language, chosen by a hash of the text, and the first
+    LANDMARKS of them, or fewer if there are many languages, are its landmarks.
     """
     usable = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("lang", "text")
-    top = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)
-    sizes = {r["lang"]: r["count"] for r in top.collect()}
-    if not sizes:
-        return LanguageModel([], np.zeros((1 << GRAM_BITS, 0)), np.zeros((1, 0)))
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("texts"))
     # Takes about twice the texts wanted by their hash, then the first ones: no large sort.
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, 2 * FITTED_TEXTS / n))])
     rank = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
-    drawn = usable.where(F.col("lang").isin(list(sizes)) & (rank < share[F.col("lang")] * (1 << 40)))
+    drawn = usable.join(F.broadcast(sizes), "lang").where(rank < F.lit(2.0 * FITTED_TEXTS * (1 << 40)) / F.col("texts"))
     packed = drawn.select("lang", rank.alias("rank"), "text").mapInArrow(_packed, "lang string, rank long, grams binary")
     rows = packed.groupBy("lang").agg(
         F.slice(F.array_sort(F.collect_set(F.struct("rank", "grams"))), 1, FITTED_TEXTS).alias("texts")
     )
-    found = {
-        r["lang"]: np.unpackbits(np.array([np.frombuffer(t["grams"], np.uint8) for t in r["texts"]]), axis=1)
-        for r in rows.collect()
-    }
+    found = {r["lang"]: np.array([np.frombuffer(t["grams"], np.uint8) for t in r["texts"]]) for r in rows.collect()}
+    if not found:
+        return LanguageModel([], np.zeros((1 << GRAM_BITS, 0)), np.zeros((1, 0)))
     languages = sorted(found)
-    grams = np.vstack([found[lang] for lang in languages]).astype(np.float32)
-    marks = np.vstack([found[lang][:LANDMARKS] for lang in languages]).astype(np.float32)
+    each = max(1, min(LANDMARKS, ALL_LANDMARKS // len(languages)))
+    marks = np.unpackbits(np.vstack([found[x][:each] for x in languages]), axis=1).astype(np.float32)
     landmarks = (marks / np.sqrt(marks.sum(axis=1, keepdims=True))).T
     # The landmarks' own kernel turns their values into coordinates; it is folded into the weights.
     own = _kernel(marks, landmarks).astype(np.float64)
     values, vectors = np.linalg.eigh((own + own.T) / 2)
     kept = values > 1e-6 * values.max()
     turn = vectors[:, kept] / np.sqrt(values[kept])
-    points = _with_one(_kernel(grams, landmarks).astype(np.float64) @ turn)
+    near = [_kernel(np.unpackbits(found[x], axis=1).astype(np.float32), landmarks) for x in languages]
+    points = _with_one(np.vstack(near).astype(np.float64) @ turn)
     target = np.repeat(np.eye(len(languages)), [len(found[x]) for x in languages], axis=0)
     ridge = RIDGE * len(points) * np.eye(points.shape[1])
     weights = np.linalg.solve(points.T @ points + ridge, points.T @ target)
