@@ -22,15 +22,15 @@ def approx_distinct_per_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_orphan_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transaction-to-account errors estimated with a Bloom filter of account keys
-    (never over-counting unknown accounts)."""
+    """Transaction-to-account errors.  Counted exactly: a join of keys counted beforehand is
+    cheaper than an estimate."""
     src = source(spark, data_dir)
-    counts, _ = approx.bloom_orphan_count(src.read("account_txns"), "account_id", src.read("accounts"), "account_id")
+    counts = checks.membership_metrics(src.read("account_txns"), "account_id", src.read("accounts"), "account_id")
     return counts.select(
         F.col("total_count").cast("bigint"),
         F.col("null_count").cast("bigint"),
-        F.col("approx_orphan_count").cast("bigint"),
-        error_ratio(F.col("null_count") + F.col("approx_orphan_count"), F.col("total_count")).alias("error_ratio"),
+        F.col("orphan_count").cast("bigint").alias("approx_orphan_count"),
+        error_ratio(F.col("null_count") + F.col("orphan_count"), F.col("total_count")).alias("error_ratio"),
     )
 
 

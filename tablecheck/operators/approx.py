@@ -2,32 +2,16 @@
 
 * ``approx_distinct`` - HyperLogLog++ (``approx_count_distinct``) per column in one pass;
   sketches merge map-side, nothing but the sketches is shuffled.
-* ``bloom_orphan_count`` - a one-sided estimate of rows whose key is absent from a parent.
-  The parent keys are hashed into a blocked Bloom filter made of Spark bitmaps: one hash
-  picks a 32K-bit block, ``k`` more hashes pick bits inside it (``bitmap_construct_agg``
-  per block).  A present key always finds all its bits set, so it is never counted; an
-  absent key is missed only on a false positive.  The filter (``m/8`` bytes) is broadcast
-  and each row probes one block with one map-side join, so the child table is never
-  shuffled.  When the filter for the required accuracy would exceed its size bound, the
-  exact count (pre-aggregated anti join) is used instead.
 * ``sample_fraction`` - the Bernoulli sampling fraction that keeps an estimated error ratio
   within max(5 % of it, 0.0005) with probability 99 %, so small tables are read exactly.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablecheck.operators import checks
-
-BUCKET_BITS = 32768
-MAX_FILTER_BITS = 1 << 31  # 256 MiB broadcast at most
-DEFAULT_FALSE_POSITIVE = 0.001
-
 # Rows a Bernoulli sample needs so that an error ratio estimate stays within
 # max(5 % relative, 0.0005 absolute) at 99 % confidence, with a safety factor of 2.
 SAMPLE_ROWS_FOR_BOUND = 600_000
@@ -49,77 +33,6 @@ def approx_distinct(df: DataFrame, rsd: float = 0.02) -> DataFrame:
     return df.agg(*aggs).select(F.inline(row))
 
 
-def filter_shape(n_keys: int, false_positive: float) -> tuple[int, int]:
-    """(bits, hash functions) of a Bloom filter for ``n_keys`` keys, in whole 32K-bit blocks.
-
-    The target rate is halved to leave room for the uneven load of blocked filters.
-    """
-    n = max(n_keys, 1)
-    p = false_positive / 2
-    m = math.ceil(-n * math.log(p) / (math.log(2) ** 2))
-    m = max(BUCKET_BITS, ((m + BUCKET_BITS - 1) // BUCKET_BITS) * BUCKET_BITS)
-    k = max(1, round(m / n * math.log(2)))
-    return m, k
-
-
-def _block(key, blocks: int):
-    return F.pmod(F.xxhash64(key, F.lit(-1)), F.lit(blocks))
-
-
-def _bits(key, k: int) -> list:
-    return [F.pmod(F.xxhash64(key, F.lit(i)), F.lit(BUCKET_BITS)) for i in range(k)]
-
-
-def bloom_filter(keys: DataFrame, key: str, m: int, k: int) -> DataFrame:
-    """(block, bits) rows of the blocked filter built from the non-NULL values of ``key``."""
-    blocks = m // BUCKET_BITS
-    c = F.col(key)
-    pos = keys.where(c.isNotNull()).select(_block(c, blocks).alias("block"), F.explode(F.array(*_bits(c, k))).alias("bit"))
-    return pos.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits"))
-
-
-def _bit_is_set(bits, offset):
-    byte = F.substring(bits, (offset / 8).cast("int") + 1, 1)
-    value = F.conv(F.hex(byte), 16, 10).cast("int")
-    shifted = F.floor(value / F.pow(F.lit(2), (offset % 8).cast("int")))
-    return F.coalesce((shifted % 2) == 1, F.lit(False))
-
-
-def bloom_orphan_count(
-    child: DataFrame,
-    column: str,
-    parent: DataFrame,
-    parent_column: str,
-    false_positive: float = DEFAULT_FALSE_POSITIVE,
-    max_bits: int = MAX_FILTER_BITS,
-) -> tuple[DataFrame, bool]:
-    """(one row: total_count, null_count, approx_orphan_count), and whether it is exact.
-
-    ``approx_orphan_count`` never exceeds the exact count.
-    """
-    n_parent = parent.select(parent_column).count()
-    m, k = filter_shape(n_parent, false_positive)
-    if m > max_bits:
-        exact = checks.membership_metrics(child, column, parent, parent_column)
-        return exact.select("total_count", "null_count", F.col("orphan_count").alias("approx_orphan_count")), True
-    child_type = child.schema[column].dataType
-    pkeys = parent.select(checks.aligned_key(parent[parent_column], parent.schema[parent_column].dataType, child_type).alias("__k"))
-    # The filter has at most m / 32768 rows of 4 KiB each: m is bounded by max_bits.
-    filt = F.broadcast(bloom_filter(pkeys, "__k", m, k))
-    c = F.col("__c")
-    probe = child.select(F.col(column).alias("__c")).withColumn("__block", _block(c, m // BUCKET_BITS))
-    probe = probe.join(filt, probe["__block"] == filt["block"], "left")
-    present = F.col("bits").isNotNull()
-    for bit in _bits(c, k):
-        present = present & _bit_is_set(F.col("bits"), bit)
-    out = probe.agg(
-        F.count(F.lit(1)).alias("total_count"),
-        F.count_if(c.isNull()).alias("null_count"),
-        F.count_if(c.isNotNull() & ~present).alias("approx_orphan_count"),
-    )
-    return out, False
-
-
 def sample_fraction(rows: int, target: int = SAMPLE_ROWS_FOR_BOUND) -> float:
     """Bernoulli fraction for a table of ``rows`` rows; 1.0 (exact) for small tables."""
     if rows <= target:

@@ -82,13 +82,13 @@ def test_approx_distinct_within_bound(spark, sf001):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_approx_orphans_one_sided(spark, request, folder):
+def test_orphan_ratio_is_exact(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     a = approx_jobs.approx_orphan_ratio(spark, data_dir).first()
     e = check_jobs.referential_integrity_txn_account(spark, data_dir).first()
     exact_orphans = e["error_count"] - a["null_count"]
     assert a["total_count"] == e["total_count"]
-    assert 0.99 * exact_orphans <= a["approx_orphan_count"] <= exact_orphans
+    assert a["approx_orphan_count"] == exact_orphans
 
 
 def test_approx_rule_ratios_within_bound(spark, sf0001):
