@@ -15,6 +15,9 @@ from tablecheck.llm import (
     line_dedup,
     quality_classifier,
     quality_rules,
+    simhash_groups,
+    spelling_variants,
+    target_sampling,
     token_counts,
     toxicity,
 )
@@ -80,3 +83,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score, with the places of its toxic words."""
     return toxicity.score_toxicity(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every repeated word of the documents, with its usual spelling."""
+    return spelling_variants.spelling_variants(read(spark, data_dir, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, with a rank for those drawn because they look like the benchmark."""
+    return target_sampling.draw_like_target(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def near_copies_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in few bits."""
+    return simhash_groups.near_copy_groups(read(spark, data_dir, "documents"))
