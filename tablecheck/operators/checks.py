@@ -165,6 +165,7 @@ def semi_join_by_counted_keys(
     keys: DataFrame,
     max_broadcast: int = BROADCAST_MAX_KEYS,
     hot_rows: int = HOT_KEY_ROWS,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Rows of ``df`` whose ``column`` is among ``keys`` (``__tc_key``, ``__tc_rows``).
 
@@ -173,6 +174,9 @@ def semi_join_by_counted_keys(
     hot keys (more than ``hot_rows`` rows; there are at most rows / ``hot_rows`` of them)
     are broadcast, and only the remaining rows, none of whose keys is large, are shuffled
     to the semi join.  The two parts are disjoint, so repeats are kept exactly.
+
+    ``counts`` has the same columns for all keys of ``df``, where keys that aren't asked for
+    may be hot too: their rows are dropped before the shuffle.
     """
     keys = keys.checkpoint()
     c = _col(df, column)
@@ -182,7 +186,8 @@ def semi_join_by_counted_keys(
     cool = keys.where(F.col(N) <= hot_rows).select(KEY)
     hot_b = F.broadcast(hot)
     hot_rows_df = df.join(hot_b, c == hot_b[KEY], "left_semi")
-    rest = df.join(F.broadcast(hot.withColumnRenamed(KEY, "__tc_hot")), c == F.col("__tc_hot"), "left_anti")
+    all_hot = hot if counts is None else counts.where(F.col(N) > hot_rows).select(KEY)
+    rest = df.join(F.broadcast(all_hot.withColumnRenamed(KEY, "__tc_hot")), c == F.col("__tc_hot"), "left_anti")
     return hot_rows_df.unionByName(rest.join(cool, rest[column] == cool[KEY], "left_semi"))
 
 
@@ -301,13 +306,21 @@ def failing_membership_rows(
     ref: DataFrame,
     ref_column: str,
     max_broadcast: int = BROADCAST_MAX_KEYS,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Rows whose value is NULL or absent from the reference, unchanged, repeats kept."""
+    """Rows whose value is NULL or absent from the reference, unchanged, repeats kept.
+
+    Against a large reference, rows of a hot key never go through a shuffle, whether the
+    reference holds that key or not.
+    """
     child_type = column_type(df, column)
     if is_small(ref.select(ref_column), max_broadcast):
         keys = F.broadcast(reference_keys(ref, ref_column, child_type))
         # A NULL never matches, so the anti join keeps NULL rows too.
         return df.join(keys, _col(df, column) == keys[REF], "left_anti")
-    unknown = unknown_key_counts(df, column, ref, ref_column).select(F.col(column).alias(KEY), F.col("rows").alias(N))
     c = _col(df, column)
-    return semi_join_by_counted_keys(df, column, unknown, max_broadcast).unionByName(df.where(c.isNull()))
+    counts = key_counts(df.where(c.isNotNull()), c).checkpoint()
+    keys = reference_keys(ref, ref_column, child_type)
+    unknown = counts.join(keys, counts[KEY] == keys[REF], "left_anti")
+    found = semi_join_by_counted_keys(df, column, unknown, max_broadcast, hot_rows, counts)
+    return found.unionByName(df.where(c.isNull()))

@@ -8,7 +8,7 @@ reads would delete the data before it is read, so such a destination is refused.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablecheck.functions.text import convert_text
@@ -114,22 +114,25 @@ def repair_column(
     return written, before["nulls"]
 
 
-def stage_fill(spark: SparkSession, filled: DataFrame, column: str, destination: str, expected_rows: int) -> DataFrame:
-    """Write an already filled table to ``destination`` and verify it; reuse a verified copy.
+def fill_table(spark: SparkSession, df: DataFrame, fills: dict[str, str], destination: str, expected_rows: int) -> str:
+    """Write ``df`` to ``destination`` with the NULL cells of several columns filled.
 
-    The row count and the NULL cells left are observed on the rows as they are written
-    (``DataFrame.observe``), so verification costs no second scan.
+    ``fills`` maps columns to default texts.  The table is written once, whatever the number
+    of columns.  Rows and NULL cells left are counted as they are written
+    (``DataFrame.observe``), so verification costs no second scan.  A verified copy is reused.
     """
-    from pyspark.sql import Observation
-
     if is_verified(spark, destination):
-        return spark.read.parquet(destination)
-    refuse_self_overwrite(filled, destination)
-    obs = Observation("staged_fill")
-    observed = filled.observe(obs, F.count(F.lit(1)).alias("n"), F.count_if(filled[column].isNull()).alias("nulls"))
-    observed.write.mode("overwrite").parquet(destination)
-    got = obs.get
-    if got["n"] != expected_rows or got["nulls"] != 0:
-        raise RepairError(f"fill of {column} not verified: {got['n']} rows (expected {expected_rows}), {got['nulls']} NULLs left")
+        return destination
+    refuse_self_overwrite(df, destination)
+    filled = df
+    for column, text in fills.items():
+        filled = null_fill(filled, column, text)
+    seen = Observation("filled_table")
+    left = [F.count_if(filled[c].isNull()).alias(f"nulls_{i}") for i, c in enumerate(fills)]
+    filled.observe(seen, F.count(F.lit(1)).alias("n"), *left).write.mode("overwrite").parquet(destination)
+    found = seen.get
+    nulls = {c: found[f"nulls_{i}"] for i, c in enumerate(fills)}
+    if found["n"] != expected_rows or any(nulls.values()):
+        raise RepairError(f"fills not verified: {found['n']} rows (expected {expected_rows}), NULLs left: {nulls}")
     mark_verified(spark, destination)
-    return spark.read.parquet(destination)
+    return destination

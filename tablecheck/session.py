@@ -8,10 +8,15 @@ folder is shared by all executors, so nothing here depends on a machine-local di
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 WORK_SUBDIR = "tablecheck"
 
@@ -52,6 +57,13 @@ def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{work_root(spark)}/{job}/{run_id or new_run_id()}"
 
 
+def small_table(spark: SparkSession, rows: list[tuple], schema: StructType) -> DataFrame:
+    """A few rows as a table that the plan itself holds, so that no task has to unpack them."""
+    types = to_arrow_schema(schema)
+    columns = [pa.array([row[k] for row in rows], f.type) for k, f in enumerate(types)]
+    return spark.createDataFrame(pa.table(columns, schema=types), schema)
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -87,6 +99,32 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def create_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file unless it exists; returns whether this call made it."""
+    fs, hpath = _fs_and_path(spark, path)
+    try:
+        out = fs.create(hpath, False)
+    except Py4JJavaError:
+        if fs.exists(hpath):
+            return False
+        raise
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return True
+
+
+def path_state(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of all files at ``path``; differs after any change."""
+    fs, hpath = _fs_and_path(spark, path)
+    found, files = [], fs.listFiles(hpath, True)
+    while files.hasNext():
+        st = files.next()
+        found.append(f"{st.getPath().getName()} {st.getLen()} {st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):

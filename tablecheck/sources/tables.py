@@ -4,7 +4,6 @@ Checks never open files themselves; they ask a source.  A source answers three q
 without scanning data: which names exist, the schema of a name, and the DataFrame for it.
 
 * ``ParquetFolderSource`` - one ``<name>.parquet`` per table in a folder (or object store).
-* ``CatalogSource`` - tables of a catalog namespace (``spark.table``).
 * ``JdbcSource`` (in ``sources.jdbc``) - tables of a relational database.
 * ``OverlaySource`` - another source with some names re-pointed, used for repaired tables
   so that later rules see a repair without the original ever being overwritten.
@@ -12,11 +11,9 @@ without scanning data: which names exist, the schema of a name, and the DataFram
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecheck.session import list_names, path_exists
+from tablecheck.session import list_names, path_exists, path_state
 
 
 class TableSource:
@@ -37,6 +34,10 @@ class TableSource:
         """Storage path of a table, when it has one (used to refuse self-overwrites)."""
         return None
 
+    def state(self, name: str) -> str | None:
+        """A text that differs once the table's data has changed; None if that can't be told."""
+        return None
+
     def columns(self, name: str) -> list[tuple[str, str]]:
         return [(f.name, f.dataType.simpleString()) for f in self.read(name).schema.fields]
 
@@ -67,6 +68,9 @@ class ParquetFolderSource(TableSource):
     def location(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def state(self, name: str) -> str:
+        return path_state(self.spark, self.location(name))
+
     def read(self, name: str) -> DataFrame:
         """The table as a lazy DataFrame; its footers are read once per name."""
         if name not in self._frames:
@@ -74,20 +78,6 @@ class ParquetFolderSource(TableSource):
         return self._frames[name]
 
 
-class CatalogSource(TableSource):
-    """Tables of one catalog namespace, e.g. ``spark_catalog.dq``."""
-
-    def __init__(self, spark: SparkSession, namespace: str):
-        self.spark = spark
-        self.namespace = namespace
-
-    def names(self) -> list[str]:
-        return [t.name for t in self.spark.catalog.listTables(self.namespace)]
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.table(f"{self.namespace}.{name}")
-
-
 class DataFrameSource(TableSource):
     """Tables given as DataFrames, e.g. views built by a caller."""
 
@@ -126,7 +116,3 @@ class OverlaySource(TableSource):
         if name in self.overrides:
             return self.spark.read.parquet(self.overrides[name])
         return self.base.read(name)
-
-
-def read_tables(source: TableSource, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {n: source.read(n) for n in names}

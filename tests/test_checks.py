@@ -175,3 +175,28 @@ def test_link_integrity_same_with_small_and_large_parents(spark, edge, monkeypat
     monkeypatch.setattr(checks, "BROADCAST_MAX_KEYS", 0)
     assert rows() == shared
     assert [r[4:8] for r in shared] == [(10, 2, 4, 6), (10, 6, 2, 8)]
+
+
+def test_hot_keys_stay_out_of_the_shuffle_with_a_large_parent(spark):
+    """Made-up rows for the test: key 1 has a parent and most rows, key 2 has none and many."""
+    rows = [(1, i) for i in range(500)] + [(2, i) for i in range(200)] + [(k, 0) for k in range(3, 40)] + [(None, 1)]
+    df = spark.createDataFrame(rows, "k int, i int").repartition(4).checkpoint()
+    parents = spark.createDataFrame([(k,) for k in range(1, 40) if k % 5 != 2], "k int").checkpoint()
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+
+    def shuffled(plan) -> int:
+        metric = plan.metrics().get("shuffleRecordsWritten")
+        below = plan.children()
+        return (metric.get().value() if metric.isDefined() else 0) + sum(shuffled(below.apply(i)) for i in range(below.size()))
+
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = checks.failing_membership_rows(df, "k", parents, "k", max_broadcast=0, hot_rows=100)
+        found = [tuple(r) for r in got.collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(found, key=str) == sorted((r for r in rows if r[0] is None or r[0] % 5 == 2), key=str)
+    assert 0 < shuffled(got._jdf.queryExecution().executedPlan()) < 100
