@@ -66,24 +66,25 @@ def missing_expected_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file job: first failing stage per expected or delivered file; all findings are
     appended to a findings table of the run as a side effect."""
-    check = _check(spark, data_dir)
-    status = files.landed_file_check(check, _missing(spark, data_dir))
     folder = run_folder(spark, "landed_file_check")
-    status.write.mode("errorifexists").parquet(f"{folder}/status")
-    written = spark.read.parquet(f"{folder}/status")
-    files.landed_file_findings(check, written).write.mode("append").parquet(f"{folder}/findings")
-    return written
+    return _checked(_check(spark, data_dir), _missing(spark, data_dir), folder)
 
 
 def landed_file_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All findings of the file job as rows, appended once per run to a findings table."""
-    check = _check(spark, data_dir)
-    status = files.landed_file_check(check, _missing(spark, data_dir))
     folder = run_folder(spark, "landed_file_findings")
-    files.landed_file_findings(check, status).write.mode("append").parquet(f"{folder}/findings")
+    _checked(_check(spark, data_dir), _missing(spark, data_dir), folder)
     return spark.read.parquet(f"{folder}/findings")
 
 
+def _checked(check: files.FileCheck, missing: DataFrame, folder: str) -> DataFrame:
+    """Store the report of all files and then their findings; the status follows from the report."""
+    check.store(f"{folder}/report")
+    status = files.landed_file_check(check, missing)
+    files.landed_file_findings(check, status).write.mode("append").parquet(f"{folder}/findings")
+    return status
+
+
 def dictionary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table name: dictionary columns, files received and files that passed."""
     src = source(spark, data_dir)

@@ -9,17 +9,18 @@ Stages, in the order a file job applies them:
    ``wrong_type`` (values that do not read as the declared integer/float) and
    ``null_in_required`` (NULL values in a NOT NULL column).
 
-A file's table is its name without the last extension.  All stages are joins and grouped
-counts over the cell table; the per-file and per-column counts are partial aggregations, so
-a huge file is spread over many tasks.
+A file's table is its name without the last extension.  The header lines alone tell where each
+file keeps its dictionary columns.  One scan of all lines then reads just those fields and
+counts lines, wrong types and NULLs together, with one row per file and task leaving each map
+task, so a huge file is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecheck.functions.delimited import parse_fields
+from tablecheck.functions.delimited import clean_field, parse_fields, split_fields
 from tablecheck.functions.text import reads_as, strip_last_extension
 from tablecheck.sources.control import dictionary_lookup
 from tablecheck.sources import landed
@@ -45,9 +46,12 @@ def structure(arrivals: DataFrame, lines: DataFrame) -> DataFrame:
     """(file_id, dir_path, file_name, structure) for every delivered file."""
     counts = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"))
     joined = arrivals.join(counts, "file_id", "left")
-    n = F.coalesce(F.col("n_lines"), F.lit(0))
-    s = F.when(n == 0, F.lit(EMPTY)).when(n == 1, F.lit(NO_DATA)).otherwise(F.lit(VALID))
-    return joined.select("file_id", "dir_path", "file_name", s.alias("structure"))
+    return joined.select("file_id", "dir_path", "file_name", structure_of(F.col("n_lines")).alias("structure"))
+
+
+def structure_of(n_lines: Column) -> Column:
+    n = F.coalesce(n_lines, F.lit(0))
+    return F.when(n == 0, F.lit(EMPTY)).when(n == 1, F.lit(NO_DATA)).otherwise(F.lit(VALID))
 
 
 def header_groups(arrivals: DataFrame, lines: DataFrame) -> DataFrame:
@@ -77,108 +81,139 @@ def dictionary_columns(dictionary: DataFrame) -> DataFrame:
     return dictionary_lookup(dictionary).dropDuplicates(["table_name", "column_name"])
 
 
-def _valid_files(arrivals: DataFrame, lines: DataFrame) -> DataFrame:
-    s = structure(arrivals, lines).where(F.col("structure") == VALID)
-    return with_table_name(s).select("file_id", "table_name")
-
-
-# Most (file, dictionary column) pairs broadcast to every task when binding cells.
-BROADCAST_MAX_EXPECTED = 2_000_000
+FINDING = "struct<finding:string,column_name:string,data_type:string,error_count:bigint>"
 
 
 class FileCheck:
-    """All findings of one batch of delivered files, sharing parsed lines between stages.
-
-    The per-file side tables (headers, expected dictionary columns) are broadcast when a
-    bound proves them small: at most (arrivals) and (arrivals x largest dictionary table)
-    rows, both known without reading any line.
-    """
+    """All findings of one batch of delivered files, from one scan of their lines."""
 
     def __init__(self, arrivals: DataFrame, lines: DataFrame, dictionary: DataFrame):
         self.arrivals = arrivals
         self.lines = lines
         self.dictionary = dictionary_columns(dictionary)
-        self.valid = _valid_files(arrivals, lines)
-        self.parsed = landed.parsed_lines(arrivals, lines)
-        n_files = arrivals.select("file_id").count()
-        widest = self.dictionary.groupBy("table_name").count().agg(F.max("count")).first()[0] or 0
-        self.few_files = n_files <= landed.BROADCAST_MAX_FILES
-        self.few_expected = n_files * widest <= BROADCAST_MAX_EXPECTED
+        self._report: DataFrame | None = None
 
     def structure(self) -> DataFrame:
         return structure(self.arrivals, self.lines)
 
-    def _expected(self) -> DataFrame:
-        """(file_id, table_name, column_name, data_type, not_null) for valid files."""
-        return self.valid.join(self.dictionary, "table_name")
+    def _layouts(self) -> DataFrame:
+        """Per delivered file: its delimiter, its table's dictionary columns, and ``places``, one
+        for each field of its header that is a dictionary column (a repeated name has several)."""
+        columns = self.dictionary.groupBy("table_name").agg(
+            F.collect_list(F.struct("column_name", "data_type", "not_null")).alias("columns")
+        )
+        files = with_table_name(self.arrivals).select("file_id", "dir_path", "file_name", "table_name", "delimiter")
+        first = self.lines.where(F.col("line_no") == landed.HEADER_LINE).select(F.col("file_id").alias("id"), "line")
+        joined = files.join(first, F.col("file_id") == F.col("id"), "left").join(columns, "table_name", "left")
+        header = F.coalesce(parse_fields(F.col("line"), F.col("delimiter")), F.array().cast("array<string>"))
+        named = F.transform("header", lambda name, pos: F.struct(pos.alias("pos"), name.alias("name")))
+        places = F.flatten(
+            F.transform("columns", lambda c: F.transform(
+                F.filter(named, lambda h: h["name"] == c["column_name"]),
+                lambda h: F.struct(h["pos"].alias("pos"), c["column_name"].alias("column_name"), c["data_type"].alias("data_type"), c["not_null"].alias("not_null")),
+            ))
+        )
+        return joined.withColumn("header", header).select(
+            "file_id", "dir_path", "file_name", "table_name", "delimiter", "columns",
+            F.coalesce(places, F.array().cast("array<struct<pos:int,column_name:string,data_type:string,not_null:boolean>>")).alias("places"),
+        )
+
+    def report(self) -> DataFrame:
+        """(file_id, dir_path, file_name, table_name, structure, has_dictionary, findings): one row
+        per delivered file, from which all other views follow.  Only structurally valid files
+        have findings.  Scanned again by each action unless the caller stores it.
+
+        The layouts have one row per file.  They are broadcast when they are few, so that a file
+        holding a large share of all lines is never gathered into one task.
+        """
+        if self._report is not None:
+            return self._report
+        layouts = self._layouts().checkpoint()
+        size = layouts.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("places")).alias("most")).first()
+        slots = range(size["most"] or 0)
+        own = layouts.select("file_id", "delimiter", "places")
+        own = F.broadcast(own) if size["n"] <= landed.BROADCAST_MAX_FILES else own
+        data = F.when(F.col("line_no") > landed.HEADER_LINE, split_fields(F.col("line"), F.col("delimiter")))
+        split = self.lines.join(own, "file_id").select("file_id", "places", data.alias("fields"))
+        aggs = [F.count(F.lit(1)).alias("n_lines")]
+        for i in slots:
+            place = F.get("places", F.lit(i))
+            checked = F.col("fields").isNotNull() & place.isNotNull()
+            value = clean_field(F.get("fields", place["pos"]))
+            wrong = place["data_type"].isin(*NUMERIC_TYPES) & value.isNotNull() & ~reads_as(value, place["data_type"])
+            aggs.append(F.count_if(checked & wrong).alias(f"wrong_{i}"))
+            aggs.append(F.count_if(checked & place["not_null"] & value.isNull()).alias(f"nulls_{i}"))
+        counts = split.groupBy("file_id").agg(*aggs)
+        found = layouts.join(counts, "file_id", "left")
+
+        def total(column: Column, kind: str) -> Column:
+            """A dictionary column's faults, over all fields with its name."""
+            same = [F.when(F.get("places", F.lit(i))["column_name"] == column["column_name"], F.col(f"{kind}_{i}")) for i in slots]
+            return F.aggregate(F.array(*same), F.lit(0).cast("bigint"), lambda n, x: n + F.coalesce(x, F.lit(0))) if same else F.lit(0)
+
+        def finding(kind: str, column: Column, count: Column) -> Column:
+            return F.struct(F.lit(kind).alias("finding"), column["column_name"].alias("column_name"), column["data_type"].alias("data_type"), count.cast("bigint").alias("error_count"))
+
+        def of(column: Column) -> Column:
+            missing = ~F.exists("places", lambda p: p["column_name"] == column["column_name"])
+            wrong, nulls = total(column, "wrong"), total(column, "nulls")
+            return F.array_compact(F.array(
+                F.when(missing, finding(MISSING_COLUMN, column, F.lit(None))),
+                F.when(wrong > 0, finding(WRONG_TYPE, column, wrong)),
+                F.when(nulls > 0, finding(NULL_IN_REQUIRED, column, nulls)),
+            ))
+
+        structured = structure_of(F.col("n_lines"))
+        findings = F.when(structured == VALID, F.flatten(F.transform("columns", of)))
+        self._report = found.select(
+            "file_id", "dir_path", "file_name", "table_name", structured.alias("structure"),
+            F.col("columns").isNotNull().alias("has_dictionary"),
+            F.coalesce(findings, F.array().cast(f"array<{FINDING}>")).alias("findings"),
+        )
+        return self._report
 
-    def _present(self) -> DataFrame:
-        return landed.header_columns(self.parsed).select("file_id", "column_name").distinct()
+    def store(self, path: str) -> None:
+        """Write the report to ``path`` and take all further views from there."""
+        self.report().write.mode("errorifexists").parquet(path)
+        self._report = self.arrivals.sparkSession.read.parquet(path)
+
+    def column_findings(self) -> DataFrame:
+        """(file_id, table_name, finding, column_name, data_type, error_count) of all three column checks."""
+        return self.report().select("file_id", "table_name", F.inline("findings"))
 
     def column_presence(self) -> DataFrame:
         """Dictionary columns missing from each valid file's header (exact names)."""
-        exp = self._expected()
-        return exp.join(self._present(), ["file_id", "column_name"], "left_anti").select("file_id", "table_name", "column_name")
-
-    def _cells_of_present(self, condition) -> DataFrame:
-        exp = self._expected().where(condition)
-        if self.few_expected:
-            exp = F.broadcast(exp)
-        c = landed.cells(self.arrivals, self.lines, broadcast_headers=self.few_files)
-        return c.join(exp, ["file_id", "column_name"])
+        return self.column_findings().where(F.col("finding") == MISSING_COLUMN).select("file_id", "table_name", "column_name")
 
     def column_types(self) -> DataFrame:
         """Per valid file and numeric dictionary column: values that do not read as the type."""
-        j = self._cells_of_present(F.col("data_type").isin(*NUMERIC_TYPES))
-        bad = F.col("value").isNotNull() & ~reads_as(F.col("value"), F.col("data_type"))
-        agg = j.groupBy("file_id", "table_name", "column_name", "data_type").agg(F.count_if(bad).alias("error_count"))
-        return agg.where(F.col("error_count") > 0).select(
-            "file_id", "table_name", "column_name", "data_type", F.col("error_count").cast("bigint")
-        )
+        found = self.column_findings().where(F.col("finding") == WRONG_TYPE)
+        return found.select("file_id", "table_name", "column_name", "data_type", "error_count")
 
     def not_null_contract(self) -> DataFrame:
         """Per valid file and NOT NULL dictionary column: data rows where the value is NULL."""
-        j = self._cells_of_present(F.col("not_null"))
-        agg = j.groupBy("file_id", "table_name", "column_name").agg(F.count_if(F.col("value").isNull()).alias("error_count"))
-        return agg.where(F.col("error_count") > 0).select("file_id", "table_name", "column_name", F.col("error_count").cast("bigint"))
-
-    def column_findings(self) -> DataFrame:
-        """(file_id, finding, column_name, error_count) of all three column checks."""
-        return (
-            self.column_presence().select("file_id", F.lit(MISSING_COLUMN).alias("finding"), "column_name", F.lit(None).cast("bigint").alias("error_count"))
-            .unionByName(self.column_types().select("file_id", F.lit(WRONG_TYPE).alias("finding"), "column_name", "error_count"))
-            .unionByName(self.not_null_contract().select("file_id", F.lit(NULL_IN_REQUIRED).alias("finding"), "column_name", "error_count"))
-        )
+        found = self.column_findings().where(F.col("finding") == NULL_IN_REQUIRED)
+        return found.select("file_id", "table_name", "column_name", "error_count")
 
     def dictionary_validation(self) -> DataFrame:
         """Per valid file: sorted findings ('kind:column'), their count and a valid flag."""
-        tables = self.dictionary.select("table_name").distinct().withColumn("has_dict", F.lit(True))
-        f = self.column_findings().groupBy("file_id").agg(
-            F.collect_list(F.concat_ws(":", "finding", "column_name")).alias("found")
-        )
-        j = self.valid.join(tables, "table_name", "left").join(f, "file_id", "left")
-        findings = F.when(F.col("has_dict").isNull(), F.array(F.lit(NO_DICTIONARY))).otherwise(
-            F.array_sort(F.coalesce(F.col("found"), F.array().cast("array<string>")))
-        )
-        return j.select("file_id", "table_name", findings.alias("findings")).select(
+        names = F.array_sort(F.transform("findings", lambda f: F.concat_ws(":", f["finding"], f["column_name"])))
+        found = F.when(F.col("has_dictionary"), names).otherwise(F.array(F.lit(NO_DICTIONARY)))
+        return self.report().where(F.col("structure") == VALID).select("file_id", "table_name", found.alias("findings")).select(
             "file_id", "table_name", "findings", F.size("findings").cast("int").alias("finding_count"), (F.size("findings") == 0).alias("valid")
         )
 
     def file_status(self) -> DataFrame:
         """(file_id, dir_path, file_name, status, finding_count, valid) per delivered file."""
-        s = self.structure()
-        v = self.dictionary_validation().select("file_id", "findings", "finding_count")
-        j = s.join(v, "file_id", "left")
-        no_dict = F.array_contains(F.col("findings"), NO_DICTIONARY)
         status = (
             F.when(F.col("structure") != VALID, F.col("structure"))
-            .when(no_dict, F.lit(NO_DICTIONARY))
-            .when(F.col("finding_count") > 0, F.lit(INVALID_COLUMNS))
+            .when(~F.col("has_dictionary"), F.lit(NO_DICTIONARY))
+            .when(F.size("findings") > 0, F.lit(INVALID_COLUMNS))
             .otherwise(F.lit(VALID))
         )
-        j = j.withColumn("status", status)
-        count = F.when(F.col("status") == INVALID_COLUMNS, F.col("finding_count")).otherwise(F.lit(0)).cast("int")
-        return j.select("file_id", "dir_path", "file_name", "status", count.alias("finding_count"), (F.col("status") == VALID).alias("valid"))
+        return self.report().select(
+            "file_id", "dir_path", "file_name", status.alias("status"), F.size("findings").cast("int").alias("finding_count"), (status == VALID).alias("valid")
+        )
 
 
 def missing_expected_files(arrivals: DataFrame, expected: list[tuple[str, int]]) -> DataFrame:
@@ -232,7 +267,7 @@ def landed_file_findings(check: FileCheck, status: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("bigint").alias("error_count"),
     )
     invalid = s.where(F.col("status") == INVALID_COLUMNS).select("dir_path", "file_name", "file_id", "table_name")
-    col_level = invalid.join(check.column_findings(), "file_id").select(
+    col_level = invalid.join(check.column_findings().drop("table_name"), "file_id").select(
         "dir_path", "file_name", "file_id", "table_name", "finding", "column_name", "error_count"
     )
     return file_level.unionByName(col_level)
