@@ -10,6 +10,7 @@ from tablecheck.operators import files
 from tablecheck.session import run_folder
 from tablecheck.sources import landed
 from tablecheck.sources.control import dictionary_lookup as typed_dictionary
+from tablecheck.sources.delimited import files_below, lines_below
 
 
 def _check(spark: SparkSession, data_dir: str) -> files.FileCheck:
@@ -85,6 +86,24 @@ def _checked(check: files.FileCheck, missing: DataFrame, folder: str) -> DataFra
     return status
 
 
+def check_folder(
+    spark: SparkSession, folder: str, delimiters: DataFrame, dictionary: DataFrame, dataset_config: DataFrame
+) -> DataFrame:
+    """The file job over the real files below ``folder``: (dir_path, file_name, byte_size, status,
+    finding_count, valid) for each file found and each expected file absent from its folder.
+
+    ``delimiters`` has the declared delimiter of each dir_path and file_name (else a comma).
+    Lines end with newlines, and quotes never span lines.
+    """
+    found = files_below(spark, folder).join(delimiters, ["dir_path", "file_name"], "left")
+    found = found.withColumn("delimiter", F.coalesce("delimiter", F.lit(","))).checkpoint()
+    check = files.FileCheck(found, lines_below(spark, folder), dictionary)
+    missing = files.missing_expected_files(found, files.expected_file_names(dataset_config))
+    status = _checked(check, missing, run_folder(spark, "check_folder"))
+    sizes = found.select("file_id", "byte_size")
+    return status.join(sizes, "file_id", "left").select("dir_path", "file_name", "byte_size", "status", "finding_count", "valid")
+
+
 def dictionary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table name: dictionary columns, files received and files that passed."""
     src = source(spark, data_dir)

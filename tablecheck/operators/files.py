@@ -253,7 +253,7 @@ def landed_file_check(check: FileCheck, missing: DataFrame) -> DataFrame:
     """(dir_path, file_name, file_id, status, finding_count, valid) for delivered and missing files."""
     delivered = check.file_status().select("dir_path", "file_name", "file_id", "status", "finding_count", "valid")
     absent = missing.select(
-        "dir_path", "file_name", F.lit(None).cast("bigint").alias("file_id"), F.lit(MISSING_FILE).alias("status"),
+        "dir_path", "file_name", F.lit(None).cast(delivered.schema["file_id"].dataType).alias("file_id"), F.lit(MISSING_FILE).alias("status"),
         F.lit(0).cast("int").alias("finding_count"), F.lit(False).alias("valid"),
     )
     return delivered.unionByName(absent)

@@ -71,6 +71,12 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system's name in front, and without a slash at the end."""
+    fs, hpath = _fs_and_path(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))

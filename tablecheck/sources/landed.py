@@ -90,7 +90,7 @@ def lines_from_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     line counts gives each split's starting line number.  A huge file is thus numbered by
     many tasks, never by one.  Zero-byte files have no lines.
     """
-    text = spark.read.text(paths).select(
+    text = spark.read.option("recursiveFileLookup", "true").text(paths).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("seq"),

@@ -181,3 +181,22 @@ def test_file_cases_from_storage(spark, tmp_path):
         assert status[ids[case]] == want, case
     valid = read_delimited(spark, paths[ids["valid"] - 1]).collect()
     assert [tuple(r) for r in valid] == [("1", "pen", "1.5"), ("2", "ink", None)]
+
+
+def test_folder_of_real_files(spark, tmp_path):
+    """The same cases in folders with odd names; the empty file is there, the absent one is not."""
+    root = tmp_path / "landing zone"
+    for case, (name, _, text) in CASES.items():
+        folder = root / f"{case} +é"
+        folder.mkdir(parents=True)
+        (folder / name).write_text("".join(t + "\n" for t in text))
+    delimiters = spark.createDataFrame([("/semicolon +é/", "items.csv", ";")], "dir_path string, file_name string, delimiter string")
+    dictionary = spark.createDataFrame(DICTIONARY, "table_name string, column_name string, data_type string, is_not_null string")
+    config = spark.createDataFrame([(1, "file", "items.csv")], "config_key int, source_type string, source_file_name string")
+    got = {r["dir_path"]: r for r in jobs.check_folder(spark, str(root), delimiters, dictionary, config).collect() if r["file_name"] == "items.csv"}
+    for case, (want, _) in EXPECTED_STATUS.items():
+        row = got[f"/{case} +é/"]
+        if case == "unknown_table":
+            assert (row["status"], row["byte_size"]) == ("file_missing", None)
+        else:
+            assert (row["status"], row["byte_size"]) == (want, sum(len(t) + 1 for t in CASES[case][2])), case
