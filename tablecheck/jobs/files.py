@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecheck.jobs.common import source
+from tablecheck.jobs.common import rules_of, source
 from tablecheck.operators import files
+from tablecheck.operators.file_rules import grade_files
+from tablecheck.operators.load import load_files
 from tablecheck.session import run_folder
 from tablecheck.sources import landed
 from tablecheck.sources.control import dictionary_lookup as typed_dictionary
@@ -104,6 +106,35 @@ def check_folder(
     return status.join(sizes, "file_id", "left").select("dir_path", "file_name", "byte_size", "status", "finding_count", "valid")
 
 
+def load_accepted(spark: SparkSession, data_dir: str, table: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Append the rows of every accepted file named '<table>.csv' to the copy of ``table`` kept in
+    ``folder``, none twice; returns the loaded table and the rejected rows."""
+    src = source(spark, data_dir)
+    wanted = src.read("file_arrivals").where(F.col("file_name") == f"{table}.csv")
+    check = files.FileCheck(wanted, src.read("file_lines"), src.read("data_dictionary"))
+    accepted = wanted.join(check.file_status().where("valid").select("file_id"), "file_id", "left_semi")
+    return load_files(spark, accepted, src.read("file_lines"), src.read(table), folder)
+
+
+def landed_loans_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loans table with the rows of all accepted loans files; rows with a start date that is
+    no date are written aside."""
+    folder = run_folder(spark, "landed_loans_load")
+    loaded, rejected = load_accepted(spark, data_dir, "loans", folder)
+    rejected.write.parquet(f"{folder}/rejected")
+    return loaded
+
+
+def landed_rule_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered file graded with the rules of its target table, before anything is loaded;
+    the graded rows are appended to a result table once per run."""
+    src = source(spark, data_dir)
+    graded = grade_files(spark, src.read("file_arrivals"), src.read("file_lines"), rules_of(spark, data_dir), src)
+    results = f"{run_folder(spark, 'landed_rule_suite')}/results"
+    graded.write.mode("append").parquet(results)
+    return spark.read.parquet(results)
+
+
 def dictionary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table name: dictionary columns, files received and files that passed."""
     src = source(spark, data_dir)
