@@ -47,6 +47,12 @@ def _compare(errors: Column, total: Column, threshold: Column) -> tuple[Column,
     return equal, below
 
 
+def above_threshold(errors: Column, total: Column, threshold: Column) -> Column:
+    """Whether errors / total is above the threshold, compared exactly; never with no rows."""
+    equal, below = _compare(errors, total, threshold)
+    return (total > 0) & ~equal & ~below
+
+
 def verdict_literal(errors: Column, total: Column, threshold: Column) -> Column:
     """The job's own grading: Pass when the ratio equals the threshold, Partially Pass when
     it lies strictly between 0 and the threshold, Fail otherwise (so 0 errors under a
