@@ -14,7 +14,8 @@ from tablecheck.functions.metrics import error_ratio, verdict_literal
 from tablecheck.functions.text import normalized_text
 from tablecheck.jobs.common import one_row_metrics, rule, source
 from tablecheck.operators import checks
-from tablecheck.operators.repair import null_fill, repair_column, staged_write
+from tablecheck.operators.repair import RepairError, fill_table, null_fill, staged_write
+from tablecheck.operators.value_repair import newest_versions
 from tablecheck.session import run_folder
 
 BRANCH_NAME_REPAIR_RULE = 102
@@ -60,8 +61,8 @@ def null_check_and_repair_branch_name(spark: SparkSession, data_dir: str) -> Dat
     branches = src.read("branches")
     before = checks.null_check(branches, r.check_column).first()
     dest = f"{run_folder(spark, 'null_check_and_repair_branch_name')}/branches"
-    filled, _ = repair_column(spark, branches, r.check_column, r.fill_text, dest, expected_rows=before["total_count"])
-    after = checks.null_check(filled, r.check_column)
+    fill_table(spark, branches, {r.check_column: r.fill_text}, dest, before["total_count"])
+    after = checks.null_check(spark.read.parquet(dest), r.check_column)
     threshold = F.lit(str(r.threshold)).cast("decimal(12,9)")
     total, errors = F.lit(before["total_count"]).cast("bigint"), F.lit(before["error_count"]).cast("bigint")
     return after.select(
@@ -150,6 +151,20 @@ def duplicate_holder_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.duplicate_rows(source(spark, data_dir).read("account_holders"), "email")
 
 
+def duplicate_txn_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions with one row per id, its newest version, written as a new table; older
+    versions are written aside."""
+    txns, folder = source(spark, data_dir).read("account_txns"), run_folder(spark, "duplicate_txn_repair")
+    newest, older = newest_versions(txns, "txn_id", "loaded_at")
+    newest = staged_write(newest, f"{folder}/account_txns")
+    staged_write(older, f"{folder}/superseded")
+    ids = F.count_distinct("txn_id")
+    kept, given = newest.agg(F.count("txn_id"), ids).first(), txns.agg(ids).first()
+    if set(kept) != set(given):
+        raise RepairError(f"{given[0]} transaction ids became {kept[1]} in {kept[0]} rows")
+    return newest
+
+
 def duplicate_email_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each email held by two or more holder rows, with its row count."""
     return checks.duplicate_keys(source(spark, data_dir).read("account_holders"), "email")

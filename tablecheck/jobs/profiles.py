@@ -145,7 +145,7 @@ def duplicate_txn_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_txn_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each full transaction row arriving two or more times, with its number of copies."""
-    return duplicates.exact_duplicate_rows(source(spark, data_dir).read("account_txns"))
+    return duplicates.exact_duplicate_rows(source(spark, data_dir).read("account_txns"), "txn_id")
 
 
 def conflicting_txn_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Whole-row duplicates and conflicting versions of a keyed feed.
 
-Rows are first grouped by *all* columns: the partial aggregation collapses exact replays
-before the shuffle, and Spark's grouping treats NULL as equal to NULL and NaN as equal to
-NaN.  The distinct versions are then grouped by the business key, a second shuffle of
-distinct rows only.
+Rows that are equal share their key, so keys are counted first, and only rows of repeated keys
+are compared in full: grouped by *all* columns, where the partial aggregation collapses exact
+replays before the shuffle, and NULL equals NULL and NaN equals NaN.  The distinct versions are
+then grouped by the key.
 """
 
 from __future__ import annotations
@@ -11,22 +11,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablecheck.operators import checks
+
 COPIES = "copies"
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Each distinct full row with its number of copies."""
+def repeated_rows(df: DataFrame, key: str) -> DataFrame:
+    """All rows whose key occurs more than once; those without a key may be copies too."""
+    return checks.duplicate_rows(df, key).unionByName(df.where(df[key].isNull()))
+
+
+def distinct_rows(df: DataFrame, key: str) -> DataFrame:
+    """Each distinct full row of a repeated key with its number of copies."""
+    df = repeated_rows(df, key)
     return df.groupBy(*[df[c] for c in df.columns]).agg(F.count(F.lit(1)).alias(COPIES))
 
 
-def exact_duplicate_rows(df: DataFrame) -> DataFrame:
+def exact_duplicate_rows(df: DataFrame, key: str) -> DataFrame:
     """Each full row occurring two or more times, with ``copies``."""
-    return distinct_rows(df).where(F.col(COPIES) >= 2)
+    return distinct_rows(df, key).where(F.col(COPIES) >= 2)
 
 
 def key_versions(df: DataFrame, key: str) -> DataFrame:
-    """Per key: rows, distinct versions, plus first/last load times when asked for."""
-    return distinct_rows(df).groupBy(key).agg(
+    """Per repeated key: rows and distinct versions."""
+    return distinct_rows(df, key).groupBy(key).agg(
         F.sum(COPIES).cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("versions"),
     )
@@ -40,7 +48,7 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
 def conflicting_versions(df: DataFrame, key: str, loaded_at: str, value: str) -> DataFrame:
     """Keys delivered in two or more distinct versions, with load-time span and the value of
     the latest load (``max_by``; rows equal in key and load time are whole-row copies)."""
-    d = distinct_rows(df)
+    d = distinct_rows(df, key)
     agg = d.groupBy(key).agg(
         F.count(F.lit(1)).cast("bigint").alias("versions"),
         F.sum(COPIES).cast("bigint").alias("rows"),

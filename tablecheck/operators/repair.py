@@ -73,16 +73,6 @@ def staged_write(df: DataFrame, destination: str, sources: list[str] | None = No
     return df.sparkSession.read.parquet(destination)
 
 
-def verify_fill(written: DataFrame, column: str, expected_rows: int) -> tuple[int, int]:
-    """(rows, NULL cells of column) of a written fill; raises unless rows match and no NULL is left."""
-    row = written.agg(F.count(F.lit(1)).alias("n"), F.count_if(written[column].isNull()).alias("nulls")).first()
-    if row["n"] != expected_rows or row["nulls"] != 0:
-        raise RepairError(
-            f"fill of {column} not verified: {row['n']} rows (expected {expected_rows}), {row['nulls']} NULLs left"
-        )
-    return row["n"], row["nulls"]
-
-
 def mark_verified(spark: SparkSession, destination: str) -> None:
     write_marker(spark, f"{destination}/{VERIFIED_MARKER}", "ok")
 
@@ -91,29 +81,6 @@ def is_verified(spark: SparkSession, destination: str) -> bool:
     return path_exists(spark, f"{destination}/{VERIFIED_MARKER}")
 
 
-def repair_column(
-    spark: SparkSession,
-    df: DataFrame,
-    column: str,
-    fill_text: str,
-    destination: str,
-    expected_rows: int | None = None,
-) -> tuple[DataFrame, int]:
-    """Fill, stage, verify.  Returns (the verified copy, NULL cells filled).
-
-    A destination that already carries a verification marker is reused, so a restarted job
-    never applies the same repair twice.
-    """
-    if is_verified(spark, destination):
-        return spark.read.parquet(destination), -1
-    before = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(df[column].isNull()).alias("nulls")).first()
-    rows = before["n"] if expected_rows is None else expected_rows
-    written = staged_write(null_fill(df, column, fill_text), destination, overwrite_stage=True)
-    verify_fill(written, column, rows)
-    mark_verified(spark, destination)
-    return written, before["nulls"]
-
-
 def fill_table(spark: SparkSession, df: DataFrame, fills: dict[str, str], destination: str, expected_rows: int) -> str:
     """Write ``df`` to ``destination`` with the NULL cells of several columns filled.
 

@@ -196,14 +196,28 @@ def with_reasons(stream: DataFrame, accounts: DataFrame, currencies: DataFrame)
 
 
 def split_quarantine(stream: DataFrame, accounts: DataFrame, currencies: DataFrame, folder: str) -> None:
-    """Write clean rows to ``<folder>/clean`` and quarantined rows (with reasons) to
-    ``<folder>/quarantine``; each sink is exactly-once through its own commit log."""
-    columns = stream.columns
-    tagged = with_reasons(stream, accounts, currencies)
-    clean = tagged.where(F.size("reasons") == 0).select(*columns)
-    bad = tagged.where(F.size("reasons") > 0).select(*columns, "reasons")
-    _run_available(clean.writeStream.format("parquet").option("path", f"{folder}/clean"), f"{folder}/clean_checkpoint")
-    _run_available(bad.writeStream.format("parquet").option("path", f"{folder}/quarantine"), f"{folder}/quarantine_checkpoint")
+    """Deal the rows of the stream to the clean and the quarantined output under ``folder``.
+
+    Each batch is read and judged once, and one write holds both of its outputs; a repeated batch
+    replaces them both.  So every row is in exactly one of them, even if accounts or currencies
+    change meanwhile.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tagged = with_reasons(batch, accounts, currencies).withColumn("clean", F.size("reasons") == 0)
+        tagged.write.mode("overwrite").partitionBy("clean").parquet(f"{folder}/rows/batch_id={batch_id}")
+
+    _run_available(stream.writeStream.foreachBatch(write), f"{folder}/checkpoint")
+
+
+def clean_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows without any reason for quarantine, as they came."""
+    return spark.read.parquet(f"{folder}/rows").where("clean = 'true'").drop("clean", "batch_id", "reasons")
+
+
+def quarantined_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantined rows, each with its ``reasons``."""
+    return spark.read.parquet(f"{folder}/rows").where("clean = 'false'").drop("clean", "batch_id")
 
 
 # ---------------------------------------------------------------------- hourly windows

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablecheck.functions.metrics import verdict_literal, verdict_monotone
 from tablecheck.jobs import files as file_jobs
-from tablecheck.operators import checks
+from tablecheck.operators import checks, value_repair
 from tablecheck.operators.repair import RepairError, null_fill, staged_write
 
 
@@ -200,3 +200,27 @@ def test_hot_keys_stay_out_of_the_shuffle_with_a_large_parent(spark):
             spark.conf.set(k, v)
     assert sorted(found, key=str) == sorted((r for r in rows if r[0] is None or r[0] % 5 == 2), key=str)
     assert 0 < shuffled(got._jdf.queryExecution().executedPlan()) < 100
+
+
+def test_newest_versions_on_both_ways(spark, monkeypatch):
+    # Made-up rows for the test: a replay, a correction with a NULL, rows without a key.
+    rows = [(1, 1, "a"), (1, 1, "a"), (1, 2, None), (2, 5, "b"), (3, 1, "x"), (3, 1, "x"), (None, 1, "n"), (None, 1, "n")]
+    df = spark.createDataFrame(rows, "k int, at int, v string")
+    for most in (100, 0):
+        monkeypatch.setattr(value_repair, "BROADCAST_MAX_KEYS", most)
+        newest, older = value_repair.newest_versions(df, "k", "at")
+        expected = [(1, 2, None), (2, 5, "b"), (3, 1, "x"), (None, 1, "n"), (None, 1, "n")]
+        assert sorted(map(tuple, newest.collect()), key=str) == sorted(expected, key=str)
+        assert [tuple(r) for r in older.collect()] == [(1, 1, "a")]
+
+
+def test_values_become_the_one_allowed_value_they_resemble(spark):
+    # Made-up values for the test: 'É' has one match, 'ab' has two, a tab is no space.
+    values = ["EUR", " eur ", "Eur", "É", "é", "ab", "\tEUR", "", None, None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    ref = spark.createDataFrame([(v,) for v in ("EUR", "EUR", "é ", "AB", "Ab", None)], "a string")
+    done = value_repair.to_listed_values(df, "v", ref, "a")
+    assert [r["v"] for r in done.table.orderBy("i").collect()] == ["EUR", "EUR", "EUR", "é ", "é ", "ab", "\tEUR", "", None, None]
+    assert (done.total_count, done.errors_before, done.repaired_count) == (10, 9, 4)
+    again = value_repair.to_listed_values(done.table, "v", ref, "a")
+    assert (again.errors_before, again.repaired_count) == (5, 0)

@@ -66,9 +66,10 @@ def test_restart_counts_each_row_once(spark, sf0001, tmp_path):
     run()
     counts = feeds.current_key_counts(spark, "txn_id", txns.schema["txn_id"].dataType, out + "/ids")
     assert counts.agg(F.sum("rows")).first()[0] == txns.count()
-    clean = spark.read.parquet(out + "/q/clean").count()
-    quarantined = spark.read.parquet(out + "/q/quarantine")
-    assert clean + quarantined.count() == txns.count()
+    clean, quarantined = feeds.clean_rows(spark, out + "/q"), feeds.quarantined_rows(spark, out + "/q")
+    assert clean.columns == txns.columns
+    assert clean.unionByName(quarantined.drop("reasons")).exceptAll(txns).isEmpty()
+    assert clean.count() + quarantined.count() == txns.count()
     orphans = check_jobs.orphan_txn_rows(spark, sf0001).count()
     assert quarantined.where(F.array_contains("reasons", "unknown_account") | F.array_contains("reasons", "null_account")).count() == orphans
 
