@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,9 @@ CHAIN_WORDS = 128
 LEAST_EVIDENCE, LEAST_PLACES = 20.0, 4
 #: Such words that are used at most.
 MAX_WORDS = 100_000
+#: Labelled documents that are learned from.  Of more, a random part of about this size is taken,
+#: so the labels can be sent to all tasks, and texts are read where they are.
+LABELLED_DOCUMENTS = 40_000
 #: Labelled documents of each kind, and lines of them, that the field is fitted to.
 FITTED_DOCUMENTS, FITTED_LINES = 2_000, 16_000
 STEPS, LEARNING_RATE, SHRINK = 40, 0.5, 1e-7
@@ -172,8 +176,9 @@ def fit(labelled: DataFrame) -> Field:
 
     rows = sample.select("text").mapInArrow(lines, "features binary, tags binary").collect()
     width = 1 + len(PREFIXES)
+    # More lines than expected are cut at random, whatever their length.
+    rows = sorted(rows, key=lambda r: (crc32(r["features"]), r["features"]))[: 2 * FITTED_LINES]
     rows.sort(key=lambda r: (-len(r["tags"]), r["features"]))
-    rows = rows[: 2 * FITTED_LINES]
     lengths = np.array([len(r["tags"]) for r in rows], dtype=np.int64)
     features = np.frombuffer(b"".join(r["features"] for r in rows), dtype=np.int32).reshape(-1, width)
     tags = np.frombuffer(b"".join(r["tags"] for r in rows), dtype=bool)
@@ -249,10 +254,15 @@ def tag_documents(documents: DataFrame, field: Field) -> DataFrame:
 def score_toxicity(documents: DataFrame, labels: DataFrame, folds: int = 3, fold: int = 1) -> DataFrame:
     """Score every document, having learned from the labels of all folds but one.
 
-    ``labels`` has doc_id and toxic (0 or 1; other rows are ignored).
+    ``labels`` has doc_id and toxic (0 or 1; other rows are ignored).  Of several labels of one
+    document the highest counts.  Without any label all scores are low.  Long texts are scored
+    whole, and repeated rows stay repeated.
     """
-    known = labels.where(~held_out(folds, fold)).select("doc_id", "toxic")
-    field = fit(documents.select("doc_id", "text").join(known, "doc_id"))
+    known = labels.where(~held_out(folds, fold) & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).checkpoint()
+    share = LABELLED_DOCUMENTS / max(1, known.count())
+    known = known.where(F.pmod(F.xxhash64("doc_id", F.lit("label")), F.lit(1_000_003)) < share * 1_000_003)
+    field = fit(documents.select("doc_id", "text").join(F.broadcast(known), "doc_id"))
     return tag_documents(documents, field).select(
         "doc_id",
         held_out(folds, fold).alias("held_out"),
