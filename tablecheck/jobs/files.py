@@ -149,6 +149,15 @@ def daily_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.daily_file_quality(_check(spark, data_dir).file_status(), src.read("file_arrivals"))
 
 
+def draft_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data dictionary drafted from all delivered files; also written in the dictionary's own form."""
+    src, folder = source(spark, data_dir), run_folder(spark, "draft_data_dictionary")
+    files.draft_dictionary(src.read("file_arrivals"), src.read("file_lines")).write.parquet(f"{folder}/draft")
+    draft = spark.read.parquet(f"{folder}/draft")
+    draft.select("table_name", "column_name", "data_type", "is_not_null").write.parquet(f"{folder}/data_dictionary")
+    return draft
+
+
 def file_header_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table name: each distinct header among delivered files, with its file count and
     arrival span, to plan reading files whose senders changed their layout."""

@@ -10,6 +10,8 @@ from tablecheck.operators import duplicates, profile
 from tablecheck.operators.cascade import Link, cascade_orphans as cascade
 from tablecheck.functions.text import normalized_text
 from tablecheck.operators.checks import BROADCAST_MAX_KEYS, is_small, reference_keys, unknown_key_counts
+from tablecheck.operators.links import discover_links
+from tablecheck.plans.rules import REFERENTIAL, rule_catalog
 
 CHECKED_TABLES = ["branches", "account_holders", "accounts", "loans", "account_txns"]
 
@@ -153,6 +155,20 @@ def conflicting_txn_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.conflicting_versions(source(spark, data_dir).read("account_txns"), "txn_id", "loaded_at", "amount")
 
 
+def foreign_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links among the checked tables that their values show, and whether a referential-integrity
+    rule guards them."""
+    src = source(spark, data_dir)
+    found = discover_links({t: src.read(t) for t in CHECKED_TABLES})
+    rules = rule_catalog(src.read("dq_rules"), src.read("dataset_config")).where(F.col("rule_type") == REFERENTIAL)
+    guarded = rules.select(
+        F.col("table_name").alias("child_table"), F.col("check_column").alias("child_column"),
+        F.col("reference_table").alias("parent_table"), F.col("reference_column").alias("parent_column"),
+    ).distinct().withColumn("guarded", F.lit(True))
+    link = ["child_table", "child_column", "parent_table", "parent_column"]
+    return found.join(F.broadcast(guarded), link, "left").withColumn("has_rule", F.col("guarded").isNotNull()).drop("guarded")
+
+
 CASCADE_LINKS = [
     Link("account_holders", "home_branch_id", "branches", "branch_id"),
     Link("accounts", "branch_id", "branches", "branch_id"),

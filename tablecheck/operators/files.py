@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecheck.functions.delimited import clean_field, parse_fields, split_fields
-from tablecheck.functions.text import reads_as, strip_last_extension
+from tablecheck.functions.text import reads_as, reads_as_float, reads_as_integer, strip_last_extension
 from tablecheck.sources.control import dictionary_lookup
 from tablecheck.sources import landed
 
@@ -216,6 +216,44 @@ class FileCheck:
         )
 
 
+#: A drafted type or NOT NULL may be broken by one value in so many.
+DRAFT_ODD_ONE_IN = 20
+
+
+def draft_dictionary(arrivals: DataFrame, lines: DataFrame) -> DataFrame:
+    """A data dictionary as the structurally valid files suggest it.
+
+    Per table and header name: the type that all but a few values read as, 'Y' if hardly any
+    value is missing, and the files, values and NULLs that this rests on.
+    """
+    valid = structure(arrivals, lines).where(F.col("structure") == VALID).select("file_id")
+    named = with_table_name(arrivals.join(valid, "file_id", "left_semi")).checkpoint()
+    tables = named.select("file_id", "table_name")
+    tables = F.broadcast(tables) if landed.few_files(named) else tables
+    cells = landed.cells(named, lines).where(F.col("column_name").isNotNull()).join(tables, "file_id")
+    value = F.col("value")
+    # One row per file and column first; files of one table are many, so this spreads the work.
+    by_file = cells.groupBy("file_id", "table_name", "column_name").agg(
+        F.count("value").alias("values"),
+        F.count_if(value.isNull()).alias("nulls"),
+        F.count_if(value.isNotNull() & ~reads_as_integer(value)).alias("no_integers"),
+        F.count_if(value.isNotNull() & ~reads_as_float(value)).alias("no_floats"),
+    )
+    found = by_file.groupBy("table_name", "column_name").agg(
+        F.count(F.lit(1)).alias("file_count"), F.sum("values").alias("value_count"), F.sum("nulls").alias("null_count"),
+        F.sum("no_integers").alias("no_integers"), F.sum("no_floats").alias("no_floats"),
+    )
+    values, nulls = F.col("value_count"), F.col("null_count")
+    kind = (
+        F.when(values == 0, F.lit("string"))
+        .when(F.col("no_integers") * DRAFT_ODD_ONE_IN <= values, F.lit("integer"))
+        .when(F.col("no_floats") * DRAFT_ODD_ONE_IN <= values, F.lit("float"))
+        .otherwise(F.lit("string"))
+    )
+    required = F.when(nulls * DRAFT_ODD_ONE_IN <= values + nulls, F.lit("Y")).otherwise(F.lit("N"))
+    return found.select("table_name", "column_name", kind.alias("data_type"), required.alias("is_not_null"), "file_count", "value_count", "null_count")
+
+
 def missing_expected_files(arrivals: DataFrame, expected: list[tuple[str, int]]) -> DataFrame:
     """(dir_path, file_name, config_key) for each expected name absent from a delivery folder.
 

@@ -1,8 +1,8 @@
 """Typed NULL repair with staged, verified writes.
 
 A repair never updates its input in place.  The filled table is written to a new
-destination, read back and verified (same row count, no NULL left in the column); only
-then is the table name re-pointed to the new copy.  Writing over a path that the same plan
+destination and verified (same row count, no NULL left in the columns); only then is the
+table name re-pointed to the new copy (``sources.current``).  Writing over a path that the same plan
 reads would delete the data before it is read, so such a destination is refused.
 """
 
@@ -46,17 +46,9 @@ def _norm(path: str) -> str:
     return p
 
 
-def input_locations(df: DataFrame) -> list[str]:
-    """Files the plan of ``df`` reads, as reported by Spark."""
-    try:
-        return list(df.inputFiles())
-    except Exception:
-        return []
-
-
 def refuse_self_overwrite(df: DataFrame, destination: str, extra_sources: list[str] | None = None) -> None:
     dest = _norm(destination)
-    for src in input_locations(df) + list(extra_sources or []):
+    for src in [*df.inputFiles(), *(extra_sources or [])]:
         s = _norm(src)
         if s == dest or s.startswith(dest + "/") or dest.startswith(s + "/"):
             raise RepairError(f"refusing to write {destination}: the plan reads {src}")

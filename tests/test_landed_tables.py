@@ -102,3 +102,25 @@ def test_files_graded_with_table_rules(spark, request, folder):
     got = jobs.landed_rule_suite(spark, data_dir)
     assert rows_of(got, ["file_id", "rule_key", "column_name", "total_count", "error_count"]) == sorted(expected, key=repr)
     assert got.where(F.col("verdict").isNull()).isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_draft_dictionary(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    whole = lambda v: bool(re.fullmatch("[+-]?[0-9]+", v)) and -(2**31) <= int(v) < 2**31
+    real = lambda v: bool(re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", v))
+    found = defaultdict(lambda: (set(), []))
+    for a, header, rows in delivered(data_dir):
+        for i, name in enumerate(header):
+            if name is not None:
+                files, values = found[a["file_name"].rsplit(".", 1)[0], name]
+                files.add(a["file_id"])
+                values += [r[i] for r in rows]
+    expected = []
+    for (table, name), (files, values) in found.items():
+        given = [v for v in values if v is not None]
+        fits = lambda reads: given and 20 * sum(not reads(v) for v in given) <= len(given)
+        kind = "integer" if fits(whole) else "float" if fits(real) else "string"
+        missing = len(values) - len(given)
+        expected.append((table, name, kind, "Y" if 20 * missing <= len(values) else "N", len(files), len(given), missing))
+    assert rows_of(jobs.draft_data_dictionary(spark, data_dir)) == sorted(expected, key=repr)
