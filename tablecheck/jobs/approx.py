@@ -34,10 +34,13 @@ def approx_orphan_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_rule_error_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every runnable rule's error ratio estimated on Bernoulli samples sized for the error
-    bound (small tables are read whole), graded like the suite.  Repairs are applied in rule
-    order as lazy fills, so later rules see them without anything being written."""
+def approx_rule_error_ratios(
+    spark: SparkSession, data_dir: str, sample_rows: int = approx.SAMPLE_ROWS_FOR_BOUND
+) -> DataFrame:
+    """Every runnable rule's error ratio estimated on Bernoulli samples of about ``sample_rows``
+    rows (tables of no more rows are read whole), graded like the suite.  Duplicates are always
+    counted in whole tables, as a sample separates them.  Repairs are applied in rule order as
+    lazy fills, so later rules see them without anything being written."""
     src = source(spark, data_dir)
     rules = rules_of(spark, data_dir)
     versions: dict[str, DataFrame] = {}
@@ -46,7 +49,7 @@ def approx_rule_error_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     def version(name: str) -> DataFrame:
         if name not in versions:
             versions[name] = src.read(name)
-            fractions[name] = approx.sample_fraction(versions[name].count())
+            fractions[name] = approx.sample_fraction(versions[name].count(), sample_rows)
         return versions[name]
 
     samples: dict[int, DataFrame] = {}

@@ -98,3 +98,14 @@ def test_approx_rule_ratios_within_bound(spark, sf0001):
     assert set(approx) == set(exact)
     for k, r in exact.items():
         assert abs(approx[k] - r) <= max(0.05 * r, 0.0005), k
+
+
+def test_sampled_rule_ratios_stay_near_the_exact_ones(spark, sf001):
+    rows = 20_000
+    exact = {r["rule_key"]: r["error_ratio"] for r in suite.rule_suite_results(spark, sf001).collect()}
+    approx = {r["rule_key"]: r["approx_error_ratio"] for r in approx_jobs.approx_rule_error_ratios(spark, sf001, rows).collect()}
+    assert set(approx) == set(exact)
+    # Some table must be large enough to be sampled.
+    assert any(approx[k] != r for k, r in exact.items())
+    for k, r in exact.items():
+        assert abs(approx[k] - r) <= 5 * (r * (1 - r) / rows) ** 0.5 + 0.0005, k
