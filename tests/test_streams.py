@@ -11,6 +11,7 @@ from tablecheck.jobs import files as file_jobs
 from tablecheck.jobs import profiles as profile_jobs
 from tablecheck.jobs import streams, suite
 from tablecheck.jobs.common import rules_of, source
+from tablecheck.session import list_names
 from tablecheck.streaming import feeds
 
 
@@ -74,6 +75,15 @@ def test_restart_counts_each_row_once(spark, sf0001, tmp_path):
     assert quarantined.where(F.array_contains("reasons", "unknown_account") | F.array_contains("reasons", "null_account")).count() == orphans
 
 
+def test_all_landed_files_make_one_batch(spark, tmp_path):
+    spark.range(40).selectExpr("id % 10 as k").repartition(4).write.parquet(str(tmp_path / "feed"))
+    stream = feeds.read_stream(spark, str(tmp_path / "feed"), spark.range(0).selectExpr("id as k").schema)
+    feeds.track_key_counts(stream, "k", str(tmp_path / "out"))
+    assert list_names(spark, str(tmp_path / "out" / "log")) == ["batch_id=0"]
+    counts = feeds.current_key_counts(spark, "k", stream.schema["k"].dataType, str(tmp_path / "out"))
+    assert sorted(tuple(r) for r in counts.collect()) == [(k, 4) for k in range(10)]
+
+
 def test_approx_distinct_within_bound(spark, sf001):
     txns = source(spark, sf001).read("account_txns")
     got = {r["column_name"]: r["approx_distinct"] for r in approx_jobs.approx_distinct_per_column(spark, sf001).collect()}
