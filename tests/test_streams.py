@@ -84,6 +84,14 @@ def test_all_landed_files_make_one_batch(spark, tmp_path):
     assert sorted(tuple(r) for r in counts.collect()) == [(k, 4) for k in range(10)]
 
 
+def test_many_keys_are_not_broadcast(spark):
+    rows = spark.createDataFrame([(1,), (5,), (None,)], "k long")
+    for most, join in ((3, "BroadcastHashJoin"), (2, "SortMergeJoin")):
+        flagged = feeds.with_membership_flag(rows, "k", spark.range(3), "id", "bad", max_broadcast=most)
+        assert {tuple(r) for r in flagged.collect()} == {(1, False), (5, True), (None, True)}
+        assert join in flagged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_approx_distinct_within_bound(spark, sf001):
     txns = source(spark, sf001).read("account_txns")
     got = {r["column_name"]: r["approx_distinct"] for r in approx_jobs.approx_distinct_per_column(spark, sf001).collect()}
