@@ -84,6 +84,18 @@ def test_all_landed_files_make_one_batch(spark, tmp_path):
     assert sorted(tuple(r) for r in counts.collect()) == [(k, 4) for k in range(10)]
 
 
+def test_rule_metrics_of_several_files_take_one_batch(spark, sf0001, tmp_path):
+    src = source(spark, sf0001)
+    txns, out = src.read("account_txns"), str(tmp_path / "out")
+    txns.repartition(3).write.parquet(str(tmp_path / "feed"))
+    rules = [r for r in rules_of(spark, sf0001) if r.table_name == "account_txns" and r.runnable]
+    refs = {r.reference_table: src.read(r.reference_table) for r in rules if r.reference_table}
+    feeds.track_rule_metrics(spark, feeds.read_stream(spark, str(tmp_path / "feed"), txns.schema), rules, refs, out)
+    assert [n for n in list_names(spark, f"{out}/metrics_checkpoint/commits") if n.isdigit()] == ["0"]
+    got = feeds.current_rule_metrics(spark, rules, {f.name: f.dataType for f in txns.schema.fields}, out)
+    assert {r["total_count"] for r in got.collect()} == {txns.count()}
+
+
 def test_many_keys_are_not_broadcast(spark):
     rows = spark.createDataFrame([(1,), (5,), (None,)], "k long")
     for most, join in ((3, "BroadcastHashJoin"), (2, "SortMergeJoin")):
