@@ -25,7 +25,7 @@ def track_file_checks(arrivals_stream: DataFrame, lines: DataFrame, dictionary:
         findings = files.landed_file_findings(fc, written)
         findings.write.mode("overwrite").parquet(f"{folder}/findings/batch_id={batch_id}")
 
-    _run_available(arrivals_stream.writeStream.foreachBatch(check), f"{folder}/checkpoint")
+    _run_available(arrivals_stream.sparkSession, arrivals_stream.writeStream.foreachBatch(check), f"{folder}/checkpoint")
 
 
 def current_file_status(spark: SparkSession, folder: str) -> DataFrame:

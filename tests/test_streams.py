@@ -84,6 +84,15 @@ def test_all_landed_files_make_one_batch(spark, tmp_path):
     assert sorted(tuple(r) for r in counts.collect()) == [(k, 4) for k in range(10)]
 
 
+def test_seen_ids_are_kept_on_disk(spark, tmp_path):
+    spark.range(9).selectExpr("id % 5 as txn_id").write.parquet(str(tmp_path / "feed"))
+    stream = feeds.read_stream(spark, str(tmp_path / "feed"), spark.read.parquet(str(tmp_path / "feed")).schema)
+    own = [spark.conf.get(k, None) for k in feeds.STATE_ON_DISK]
+    feeds.track_key_counts(stream, "txn_id", str(tmp_path / "out"))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "out/checkpoint/offsets/0").read_text()
+    assert [spark.conf.get(k, None) for k in feeds.STATE_ON_DISK] == own
+
+
 def test_rule_metrics_of_several_files_take_one_batch(spark, sf0001, tmp_path):
     src = source(spark, sf0001)
     txns, out = src.read("account_txns"), str(tmp_path / "out")
