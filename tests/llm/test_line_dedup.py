@@ -63,6 +63,12 @@ def test_a_repeated_line_has_its_blocks_once(spark):
     assert len(blocks) == len({r["line"] for r in blocks}) == 21
 
 
+def test_blocks_take_six_bytes(spark):
+    docs = spark.createDataFrame([(k, f"{LONG}\n{k} is the number of this document") for k in range(20)], "doc_id long, text string")
+    blocks = line_dedup.line_blocks(line_dedup.lines_of(docs)).select(F.explode("blocks").alias("block"))
+    assert blocks.where("block < 0 or block >= 281474976710656").count() == 0 < blocks.count()
+
+
 def test_alike_lines_meet_though_the_first_of_their_block_is_unlike(spark):
     lines = {1: "a b c d e one two three four five", 2: "z y x w v six seven eight nine ten", 3: "z y x w v six seven eight nine tin"}
     table = spark.createDataFrame(list(lines.items()), "line long, plain string")
