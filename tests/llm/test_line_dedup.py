@@ -69,6 +69,30 @@ def test_blocks_take_six_bytes(spark):
     assert blocks.where("block < 0 or block >= 281474976710656").count() == 0 < blocks.count()
 
 
+def test_a_line_has_eight_blocks_however_long(spark):
+    docs = spark.createDataFrame([(1, LONG), (2, " ".join(f"{LONG} {k}" for k in range(99)))], "doc_id long, text string")
+    blocks = line_dedup.line_blocks(line_dedup.lines_of(docs)).select(F.size("blocks")).collect()
+    assert [n for n, in blocks] == [8, 8]
+
+
+def test_few_changed_words_never_hide_too_many_edits(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(1, 12))) for _ in range(400)]
+    rows = []
+    for changes in range(12):
+        for _ in range(20):
+            line = rng.choices(words, k=30)
+            near = [rng.choice(words) if rng.random() * 30 < changes else w for w in line]
+            rows.append((" ".join(line), " ".join(near[rng.randint(0, 1) :])))
+    pairs = spark.createDataFrame(rows, "plain string, second string")
+    a, b = line_dedup.words_of(F.col("plain")), line_dedup.words_of(F.col("second"))
+    pairs = pairs.withColumns({"symbols": line_dedup.in_symbols(a), "second_symbols": line_dedup.in_symbols(b)})
+    pairs = pairs.withColumns({"lengths": F.transform(a, F.length), "second_lengths": F.transform(b, F.length)})
+    close = line_dedup.few_words_differ(F.lit(40))
+    found = pairs.select(close.alias("close"), F.levenshtein("plain", "second").alias("edits")).collect()
+    assert all(r["edits"] <= 40 for r in found if r["close"]) and sum(r["close"] for r in found) > 40
+
+
 def test_alike_lines_meet_though_the_first_of_their_block_is_unlike(spark):
     lines = {1: "a b c d e one two three four five", 2: "z y x w v six seven eight nine ten", 3: "z y x w v six seven eight nine tin"}
     table = spark.createDataFrame(list(lines.items()), "line long, plain string")
